@@ -89,5 +89,5 @@ def month_label(month: Column | str) -> Column:
 def ntz_to_timestamp(ntz: Column | str) -> Column:
     """Reinterpret a TIMESTAMP_NTZ as the UTC instant of its wall clock."""
     ntz = _col(ntz)
-    secs = F.timestampdiff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ntz)
+    secs = F.unix_seconds(F.to_utc_timestamp(ntz.cast("timestamp"), F.current_timezone()))
     return F.timestamp_seconds(secs)
