@@ -37,21 +37,26 @@ def sample_rows(scaled: DataFrame, fraction: float = 0.10, seed: int = 123) -> D
     return scaled.where(hash_bucket("zip_code", seed) < F.lit(fraction * 100))
 
 
-def _squared_distance(features: Column, centre: Sequence[float]) -> Column:
-    terms = [(features[i] - F.lit(float(c))) * (features[i] - F.lit(float(c))) for i, c in enumerate(centre)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+def _centre_array(centres: Sequence[Sequence[float]]) -> Column:
+    return F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
+
+
+def _squared_distance(features: Column, centre: Column) -> Column:
+    squares = F.zip_with(features, centre, lambda x, y: (x - y) * (x - y))
+    return F.aggregate(squares, F.lit(0.0), lambda acc, v: acc + v)
 
 
 def nearest(features: Column, centres: Sequence[Sequence[float]]) -> Column:
-    """Struct (d2, cluster) of the nearest centre; ties go to the lower number."""
-    candidates = [
-        F.struct(_squared_distance(features, c).alias("d2"), F.lit(i).alias("cluster"))
-        for i, c in enumerate(centres)
-    ]
-    return F.array_min(F.array(*candidates))
+    """Struct (d2, cluster) of the nearest centre; ties go to the lower number.
+
+    Written with higher-order functions over one array of centres, so the
+    expression stays the same size whatever k is.
+    """
+    candidates = F.transform(
+        _centre_array(centres),
+        lambda c, i: F.struct(_squared_distance(features, c).alias("d2"), i.alias("cluster")),
+    )
+    return F.array_min(candidates)
 
 
 def assign_clusters(scaled: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:

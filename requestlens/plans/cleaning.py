@@ -16,7 +16,7 @@ from requestlens.plans import inputs
 from requestlens.session import output_path
 from requestlens.sources import tables
 from requestlens.sources.lookups import Taxonomy, ZipRanges
-from requestlens.sources.raw import read_raw_requests
+from requestlens.sources.raw import read_raw_requests, text_schema
 
 
 @dataclass(frozen=True)
@@ -180,9 +180,7 @@ def text_round_trip_casts(spark: SparkSession, folder: str) -> DataFrame:
     path = output_path(spark, "cleaned_text", fresh=True)
     tables.write_table(inputs.cleaned_requests(spark, folder), path, "error", "csv")
     header = spark.read.option("header", True).csv(path).columns
-    from requestlens.sources.raw import text_schema
-
-    text = spark.read.schema(text_schema(header)).option("header", True).option("escape", '"').csv(path)
+    text = spark.read.schema(text_schema(header)).options(**tables.CSV_TEXT_OPTIONS).csv(path)
     return cleaning.cast_columns(text).select(
         "unique_key", "creation_timestamp", "closing_timestamp", "time_to_resolve_in_hrs",
         "creation_month", "creation_day", "creation_hour",

@@ -117,3 +117,24 @@ SELECT complaint_type, count(DISTINCT incident_zip) AS zip_codes, count(*) AS re
 UNION_YEARS_SQL = _WITH + """
 SELECT unique_key, creation_timestamp, complaint_type, issue_category, borough, time_to_resolve_in_hrs
 FROM cleaned WHERE year(make_timestamp(creation_timestamp * 1000000)) IN (2018, 2019)"""
+
+TRAIN_TEST_SPLIT_SQL = _WITH + """
+, b AS (SELECT unique_key, CAST(CAST(('0x' || substr(md5('12345:' || unique_key), 1, 8)) AS UBIGINT) % 100 AS INTEGER) AS bucket
+        FROM cleaned)
+SELECT unique_key, bucket, CASE WHEN bucket < 80 THEN 'train' ELSE 'test' END AS split FROM b"""
+
+ONE_HOT_ENCODE_SQL = _WITH + """
+SELECT unique_key, creation_month, creation_day, creation_hour, time_to_resolve_in_hrs AS label,
+       list_sort(list_filter([
+          CASE WHEN agency IS NOT NULL THEN 'agency=' || agency END,
+          CASE WHEN borough IS NOT NULL THEN 'borough=' || borough END,
+          CASE WHEN complaint_type IS NOT NULL THEN 'complaint_type=' || complaint_type END,
+          CASE WHEN open_data_channel_type IS NOT NULL THEN 'open_data_channel_type=' || open_data_channel_type END
+       ], lambda x: x IS NOT NULL)) AS active_features
+FROM cleaned"""
+
+READ_FEATURE_TABLE_SQL = ONE_HOT_ENCODE_SQL
+
+RESOLUTION_QUANTILE_BOUNDS_SQL = _WITH + """
+SELECT complaint_type, count(*) AS requests, min(time_to_resolve_in_hrs) AS min_hours,
+       max(time_to_resolve_in_hrs) AS max_hours FROM cleaned GROUP BY 1"""

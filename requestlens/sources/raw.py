@@ -57,6 +57,8 @@ def read_raw_requests(
             .option("header", True)
             .option("enforceSchema", True)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("multiLine", True)
             .csv(path)
         )

@@ -12,6 +12,14 @@ from requestlens.functions.zips import zip_label
 from requestlens.operators.cleaning import cast_columns
 from requestlens.sources.raw import MissingColumnsError, text_schema
 
+# CSV text is kept exactly: quotes escaped by doubling, no trimming on either side.
+CSV_TEXT_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 WRITE_MODES = ("overwrite", "append", "error", "errorifexists", "ignore")
 
 
@@ -32,7 +40,7 @@ def write_table(
     every task writes its own files."""
     writer = df.write.mode(_check_mode(mode)).format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True).option("escape", '"')
+        writer = writer.options(**CSV_TEXT_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -64,11 +72,7 @@ def load_cleaned_requests(spark: SparkSession, path: str, fmt: str = "parquet")
     if fmt == "csv":
         header = spark.read.option("header", True).csv(path).columns
         df = (
-            spark.read.schema(text_schema(header))
-            .option("header", True)
-            .option("escape", '"')
-            .option("multiLine", True)
-            .csv(path)
+            spark.read.schema(text_schema(header)).options(**CSV_TEXT_OPTIONS).option("multiLine", True).csv(path)
         )
     else:
         df = spark.read.format(fmt).load(path)
