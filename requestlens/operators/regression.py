@@ -2,18 +2,23 @@
 
 Ridge regression is solved by Spark's normal-equation solver (one pass to
 build a small Gram matrix), boosted trees and forests by Spark ML's
-distributed tree learners. Tuning uses CrossValidator on a fold column so
-folds are fixed by request key. Metrics are one aggregation over the
-predictions.
+distributed tree learners. Tuning is k-fold cross-validation on a fold
+column fixed by request key, with the folds fitted side by side; grid
+points that cannot differ share one fit. Metrics are one aggregation over
+the predictions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.ml.regression import (
+    GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel,
+    RandomForestRegressionModel, RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +28,17 @@ DEFAULT_PARAMS = ModelParams()
 MODEL_NAMES = ("linear", "boosted_trees", "random_forest")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give iterative learners at least one partition per core.
+
+    A training set read from a few large files arrives in few partitions and
+    would keep most cores idle through every boosting round; it is spread
+    once before caching. A set already split finer is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def linear_estimator(reg_param: float = 0.1, max_iter: int = 100) -> LinearRegression:
     """Ridge: intercept, standardized features, pure L2 penalty, normal equations."""
     return LinearRegression(
@@ -52,59 +68,116 @@ def linear_coefficients(spark: SparkSession, model, names: Sequence[str]) -> Dat
     return spark.createDataFrame(rows, "slot int, feature string, coefficient double")
 
 
-def _grid(kind: str, params: ModelParams):
-    builder = ParamGridBuilder()
-    if kind == "linear":
-        est = linear_estimator()
-        builder = builder.addGrid(est.regParam, list(params.linear_reg_params)).addGrid(
-            est.maxIter, list(params.linear_max_iters)
-        )
-    elif kind == "boosted_trees":
-        est = boosted_estimator(params)
-        builder = builder.addGrid(est.maxIter, list(params.boosted_max_iters))
-    elif kind == "random_forest":
-        est = forest_estimator(params)
-        builder = builder.addGrid(est.numTrees, list(params.forest_num_trees))
-    else:
-        raise ValueError(f"unknown model {kind!r}")
-    return est, builder.build()
-
-
 GRID_PARAMS = {"linear": ("regParam", "maxIter"), "boosted_trees": ("maxIter",), "random_forest": ("numTrees",)}
+MODEL_CLASSES = {
+    "linear": LinearRegressionModel,
+    "boosted_trees": GBTRegressionModel,
+    "random_forest": RandomForestRegressionModel,
+}
 
 
-def cross_validate(train: DataFrame, kind: str, params: ModelParams = DEFAULT_PARAMS) -> CrossValidatorModel:
-    """Pick the grid point with the lowest mean RMSE over the folds of column
-    ``fold``, ties to the earlier point, and refit it on all training rows."""
-    est, grid = _grid(kind, params)
-    cv = CrossValidator(
-        estimator=est, estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="prediction"),
-        numFolds=params.num_folds, foldCol="fold", parallelism=params.parallelism,
-    )
-    return cv.fit(train)
+def grid_points(kind: str, params: ModelParams = DEFAULT_PARAMS) -> list[dict[str, float]]:
+    """The grid of a model kind, in order: earlier points win ties."""
+    if kind == "linear":
+        return [{"regParam": float(r), "maxIter": float(m)}
+                for r in params.linear_reg_params for m in params.linear_max_iters]
+    if kind == "boosted_trees":
+        return [{"maxIter": float(m)} for m in params.boosted_max_iters]
+    if kind == "random_forest":
+        return [{"numTrees": float(n)} for n in params.forest_num_trees]
+    raise ValueError(f"unknown model {kind!r}")
 
 
-def grid_table(spark: SparkSession, cv_model: CrossValidatorModel, kind: str) -> DataFrame:
-    """One row per grid point: its parameter values, mean RMSE and whether it was chosen."""
-    names = GRID_PARAMS[kind]
-    maps = cv_model.getEstimatorParamMaps()
-    metrics = list(cv_model.avgMetrics)
-    best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
-    rows = []
-    for i, (pm, m) in enumerate(zip(maps, metrics)):
-        values = {p.name: v for p, v in pm.items()}
-        rows.append(tuple(float(values[n]) for n in names) + (float(m), i == best))
-    schema = ", ".join(f"{n} double" for n in names) + ", mean_rmse double, chosen boolean"
-    return spark.createDataFrame(rows, schema)
-
-
-def chosen_parameters(cv_model: CrossValidatorModel, kind: str) -> dict[str, float]:
-    maps = cv_model.getEstimatorParamMaps()
-    metrics = list(cv_model.avgMetrics)
-    best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
-    values = {p.name: v for p, v in maps[best].items()}
-    return {n: float(values[n]) for n in GRID_PARAMS[kind]}
+def estimator_for(kind: str, point: dict[str, float], params: ModelParams = DEFAULT_PARAMS):
+    if kind == "linear":
+        return linear_estimator(point["regParam"], int(point["maxIter"]))
+    if kind == "boosted_trees":
+        return boosted_estimator(params, int(point["maxIter"]))
+    return forest_estimator(params, int(point["numTrees"]))
+
+
+@dataclass
+class TunedModel:
+    """A model kind's best grid point refitted on all training rows, with the
+    mean cross-validated RMSE of every grid point."""
+
+    kind: str
+    best_model: object
+    points: list
+    mean_rmse: list
+
+    @property
+    def chosen_index(self) -> int:
+        return min(range(len(self.mean_rmse)), key=lambda i: (self.mean_rmse[i], i))
+
+    @property
+    def chosen(self) -> dict[str, float]:
+        return dict(self.points[self.chosen_index])
+
+    def grid_table(self, spark: SparkSession) -> DataFrame:
+        names = GRID_PARAMS[self.kind]
+        rows = [
+            tuple(float(p[n]) for n in names) + (float(m), i == self.chosen_index)
+            for i, (p, m) in enumerate(zip(self.points, self.mean_rmse))
+        ]
+        schema = ", ".join(f"{n} double" for n in names) + ", mean_rmse double, chosen boolean"
+        return spark.createDataFrame(rows, schema)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.best_model.write().overwrite().save(f"{path}/best")
+        rows = [(i, {k: float(v) for k, v in p.items()}, float(m))
+                for i, (p, m) in enumerate(zip(self.points, self.mean_rmse))]
+        grid = spark.createDataFrame(rows, "point int, params map<string,double>, mean_rmse double")
+        grid.coalesce(1).write.mode("overwrite").parquet(f"{path}/grid")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str, kind: str) -> "TunedModel":
+        best = MODEL_CLASSES[kind].load(f"{path}/best")
+        rows = spark.read.parquet(f"{path}/grid").orderBy("point").collect()
+        return TunedModel(kind, best, [dict(r.params) for r in rows], [r.mean_rmse for r in rows])
+
+
+def _rmse(model, rows: DataFrame) -> float:
+    return float(regression_metrics(model.transform(rows), "fold").first()["rmse"])
+
+
+def _fold_scores(kind: str, fit_rows: DataFrame, held_out: DataFrame, points, params: ModelParams) -> list[float]:
+    """RMSE on the held-out fold of every grid point, fitted on the other folds."""
+    if kind == "linear":
+        # The normal-equation solver does not iterate, so maxIter cannot change
+        # the fit: one fit per regParam serves all its maxIter points.
+        by_reg = {}
+        for reg in dict.fromkeys(p["regParam"] for p in points):
+            by_reg[reg] = _rmse(linear_estimator(reg).fit(fit_rows), held_out)
+        return [by_reg[p["regParam"]] for p in points]
+    if kind == "boosted_trees":
+        # One fit with the most rounds; its loss after each round is the loss
+        # of the model boosted for that many rounds.
+        rounds = max(int(p["maxIter"]) for p in points)
+        model = boosted_estimator(params, rounds).fit(fit_rows)
+        losses = model.evaluateEachIteration(held_out, "squared")
+        return [math.sqrt(losses[int(p["maxIter"]) - 1]) for p in points]
+    return [_rmse(estimator_for(kind, p, params).fit(fit_rows), held_out) for p in points]
+
+
+def tune_model(train: DataFrame, kind: str, params: ModelParams = DEFAULT_PARAMS) -> TunedModel:
+    """k-fold cross-validation over the folds of column ``fold``, then a refit.
+
+    The grid point with the lowest mean held-out RMSE wins, ties to the
+    earlier point; it is refitted on all training rows. Folds run side by side.
+    """
+    points = grid_points(kind, params)
+    folds = list(range(params.num_folds))
+
+    def score(f: int) -> list[float]:
+        return _fold_scores(kind, train.where(F.col("fold") != f), train.where(F.col("fold") == f), points, params)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(params.parallelism, len(folds)))) as pool:
+        per_fold = list(pool.map(score, folds))
+    mean_rmse = [sum(s[i] for s in per_fold) / len(per_fold) for i in range(len(points))]
+    best = min(range(len(points)), key=lambda i: (mean_rmse[i], i))
+    model = estimator_for(kind, points[best], params).fit(train)
+    return TunedModel(kind, model, points, mean_rmse)
 
 
 def regression_metrics(predictions: DataFrame, model: str) -> DataFrame:

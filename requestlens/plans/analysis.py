@@ -15,7 +15,7 @@ from requestlens.config import CLEANED_COLUMNS, ClusteringParams, ModelParams
 from requestlens.operators import trends
 from requestlens.plans import clusters, inputs, models
 from requestlens.plans.cleaning import run_cleaning
-from requestlens.plans.models import committed
+from requestlens.plans.ledger import RunLedger
 from requestlens.session import output_path
 from requestlens.sources import tables
 from requestlens.sources.lookups import Taxonomy, ZipRanges
@@ -41,33 +41,39 @@ def run_full_analysis(
 ) -> DataFrame:
     """Run (or resume) every analysis stage; return a manifest of what each wrote."""
     manifest = []
+    ledger = RunLedger(spark, run_dir)
+    done = ledger.done()
     cleaned_path = f"{run_dir}/cleaned"
-    if committed(spark, cleaned_path):
+    if "cleaned" in done:
         manifest.append(("cleaned", cleaned_path, "reused"))
     else:
         run_cleaning(spark, raw, taxonomy, ranges, cleaned_path, mode="overwrite")
+        ledger.mark("cleaned")
         manifest.append(("cleaned", cleaned_path, "written"))
     cleaned = spark.read.parquet(cleaned_path).select(*CLEANED_COLUMNS)
 
     for name, build in REPORTS.items():
         path = f"{run_dir}/reports/{name}"
-        status = "reused" if committed(spark, path) else "written"
+        status = "reused" if f"report:{name}" in done else "written"
         if status == "written":
             tables.write_table(build(cleaned, min_count), path, "overwrite")
+            ledger.mark(f"report:{name}")
         manifest.append((name, path, status))
 
     cluster_dir = f"{run_dir}/clustering"
-    if committed(spark, f"{cluster_dir}/cluster_report"):
+    if "clustering" in done:
         status = "reused"
     else:
         clusters.cluster_zip_codes(spark, cleaned, taxonomy.listed_types, cluster_dir, clustering_params)
+        ledger.mark("clustering")
         status = "written"
     for name in ("elbow_costs", "zip_clusters", "cluster_report"):
         manifest.append((name, f"{cluster_dir}/{name}", status))
 
     model_dir = f"{run_dir}/models"
-    status = "reused" if committed(spark, f"{model_dir}/metrics") else "written"
+    status = "reused" if "models" in done else "written"
     models.train_resolution_models(spark, cleaned, model_dir, run_id, report_path, model_params)
+    ledger.mark("models")
     manifest.append(("model_metrics", f"{model_dir}/metrics", status))
     manifest.append(("model_report", report_path, "written"))
 

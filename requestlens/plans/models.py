@@ -2,7 +2,8 @@
 
 A run writes everything it makes under one folder: the model input (the
 cleaned rows' features with their split and fold), the fitted encoder, one
-tuned CrossValidator model per kind, its training summary and the metrics.
+tuned model per kind with its cross-validation grid, the linear model's
+training summary and the metrics.
 Each stage is skipped when its committed output is already there, so a
 stopped run resumes where it stopped, and a finished one is reused by every
 query that needs its models. Report rows go to a table partitioned by run
@@ -17,16 +18,15 @@ from dataclasses import dataclass, field
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from requestlens import __version__
 from requestlens.config import ModelParams
 from requestlens.functions import dates
 from requestlens.operators import cleaning, features, regression
 from requestlens.plans import inputs
+from requestlens.plans.ledger import RunLedger
 from requestlens.session import output_path
 from requestlens.sources import tables
 
@@ -37,22 +37,6 @@ MODEL_INPUT_COLUMNS = (
 )
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a table write to ``path`` finished (its success marker exists)."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS").schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def _load_or_none(loader, path: str):
-    try:
-        return loader.load(path)
-    except Exception:
-        return None
-
-
 @dataclass
 class ModelRun:
     spark: SparkSession
@@ -62,6 +46,7 @@ class ModelRun:
     encoder: PipelineModel = None
     names: list = field(default_factory=list)
     tuned: dict = field(default_factory=dict)
+    ledger: RunLedger = None
 
     @property
     def model_input(self) -> DataFrame:
@@ -93,18 +78,21 @@ def run_fingerprint(spark: SparkSession, folder: str, params: ModelParams) -> st
 
 def prepare(spark: SparkSession, cleaned: DataFrame, run_dir: str, run_id: str,
             params: ModelParams = DEFAULT_PARAMS) -> ModelRun:
-    """Write the model input and fit the encoder, unless a committed copy exists."""
-    run = ModelRun(spark, run_id, run_dir, params)
-    input_path = f"{run_dir}/model_input"
-    if not committed(spark, input_path):
+    """Write the model input and fit the encoder, unless the run already did."""
+    run = ModelRun(spark, run_id, run_dir, params, ledger=RunLedger(spark, run_dir))
+    done = run.ledger.done()
+    if "model_input" not in done:
         split = features.train_test_split(cleaned, params.split_seed, params.train_share)
         split = features.with_folds(split, params.fold_seed, params.num_folds)
-        tables.write_table(split.select(*MODEL_INPUT_COLUMNS), input_path, "overwrite")
+        tables.write_table(split.select(*MODEL_INPUT_COLUMNS), f"{run_dir}/model_input", "overwrite")
+        run.ledger.mark("model_input")
     encoder_path = f"{run_dir}/encoder"
-    run.encoder = _load_or_none(PipelineModel, encoder_path)
-    if run.encoder is None:
+    if "encoder" in done:
+        run.encoder = PipelineModel.load(encoder_path)
+    else:
         run.encoder = features.fit_encoder(run.model_input.where(F.col("split") == "train"), params)
         run.encoder.write().overwrite().save(encoder_path)
+        run.ledger.mark("encoder")
     run.names = features.slot_names(run.encoder, params)
     return run
 
@@ -112,26 +100,27 @@ def prepare(spark: SparkSession, cleaned: DataFrame, run_dir: str, run_id: str,
 def tune(run: ModelRun, kinds=regression.MODEL_NAMES) -> ModelRun:
     """Tune each model kind by cross-validation and save it, skipping saved ones."""
     spark, params = run.spark, run.params
+    done = run.ledger.done()
     pending = []
     for kind in kinds:
-        model = _load_or_none(CrossValidatorModel, f"{run.run_dir}/models/{kind}")
-        if model is None:
-            pending.append(kind)
+        if f"model:{kind}" in done:
+            run.tuned[kind] = regression.TunedModel.load(spark, f"{run.run_dir}/models/{kind}", kind)
         else:
-            run.tuned[kind] = model
+            pending.append(kind)
     if pending:
-        train = run.train().select("unique_key", "features", "label", "fold").cache()
+        train = regression.spread(run.train().select("unique_key", "features", "label", "fold")).cache()
         try:
             for kind in pending:
-                model = regression.cross_validate(train, kind, params)
+                model = regression.tune_model(train, kind, params)
                 if kind == "linear":
-                    summary = regression.regression_metrics(model.bestModel.transform(train), "linear")
-                    chosen = regression.chosen_parameters(model, "linear")
+                    summary = regression.regression_metrics(model.best_model.transform(train), "linear")
+                    chosen = model.chosen
                     tables.write_table(
                         summary.select(F.lit(chosen["regParam"]).alias("reg_param"), "rmse", "r2", "rows"),
                         f"{run.run_dir}/training_summary", "overwrite",
                     )
-                model.write().overwrite().save(f"{run.run_dir}/models/{kind}")
+                model.save(spark, f"{run.run_dir}/models/{kind}")
+                run.ledger.mark(f"model:{kind}")
                 run.tuned[kind] = model
         finally:
             train.unpersist()
@@ -141,11 +130,11 @@ def tune(run: ModelRun, kinds=regression.MODEL_NAMES) -> ModelRun:
 def evaluate(run: ModelRun) -> DataFrame:
     """Test metrics of every tuned model and training metrics of the linear one."""
     path = f"{run.run_dir}/metrics"
-    if not committed(run.spark, path):
-        test = run.test().cache()
+    if "metrics" not in run.ledger.done():
+        test = regression.spread(run.test()).cache()
         try:
             parts = [
-                regression.regression_metrics(run.tuned[k].transform(test), k).withColumn("split", F.lit("test"))
+                regression.regression_metrics(run.tuned[k].best_model.transform(test), k).withColumn("split", F.lit("test"))
                 for k in regression.MODEL_NAMES
             ]
             parts.append(run.training_summary().select(
@@ -156,6 +145,7 @@ def evaluate(run: ModelRun) -> DataFrame:
                 wide = wide.unionByName(p)
             long = wide.unpivot(["model", "split"], ["rmse", "r2"], "metric", "value")
             tables.write_table(long, path, "overwrite")
+            run.ledger.mark("metrics")
         finally:
             test.unpersist()
     return run.metrics()
@@ -169,7 +159,7 @@ def report_rows(run: ModelRun) -> DataFrame:
     params = [
         (run.run_id, kind, "params", name, value)
         for kind in regression.MODEL_NAMES
-        for name, value in regression.chosen_parameters(run.tuned[kind], kind).items()
+        for name, value in run.tuned[kind].chosen.items()
     ]
     chosen = run.spark.createDataFrame(params, "run_id string, model string, split string, item string, value double")
     return metrics.unionByName(chosen)
@@ -253,7 +243,7 @@ def fit_linear(spark: SparkSession, folder: str, reg_param: float = 0.1) -> Data
 
 def _tree_grid_fits(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     run = prepared_run(spark, folder)
-    train, test = run.train().cache(), run.test().cache()
+    train, test = regression.spread(run.train()).cache(), run.test().cache()
     try:
         results = []
         if kind == "boosted_trees":
@@ -285,7 +275,7 @@ def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Mean 3-fold RMSE of each linear grid point and the chosen one."""
     run = model_run(spark, folder)
-    table = regression.grid_table(spark, run.tuned["linear"], "linear")
+    table = run.tuned["linear"].grid_table(spark)
     return table.select(
         F.col("regParam").alias("reg_param"), F.col("maxIter").cast("int").alias("max_iter"), "mean_rmse", "chosen"
     )
@@ -299,7 +289,7 @@ def resolution_time_models(spark: SparkSession, folder: str) -> DataFrame:
 def predict_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted hours of the held-out requests from the tuned linear model."""
     run = model_run(spark, folder)
-    return run.tuned["linear"].transform(run.test()).select("unique_key", "label", "prediction")
+    return run.tuned["linear"].best_model.transform(run.test()).select("unique_key", "label", "prediction")
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,7 +309,7 @@ def best_parameters(spark: SparkSession, folder: str) -> DataFrame:
     rows = [
         (kind, name, value)
         for kind in regression.MODEL_NAMES
-        for name, value in regression.chosen_parameters(run.tuned[kind], kind).items()
+        for name, value in run.tuned[kind].chosen.items()
     ]
     return spark.createDataFrame(rows, "model string, param string, value double")
 
@@ -327,7 +317,7 @@ def best_parameters(spark: SparkSession, folder: str) -> DataFrame:
 def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of each named slot in the tuned boosted-tree model."""
     run = model_run(spark, folder)
-    return regression.feature_importances(spark, run.tuned["boosted_trees"].bestModel, run.names)
+    return regression.feature_importances(spark, run.tuned["boosted_trees"].best_model, run.names)
 
 
 def top_features(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -339,7 +329,7 @@ def ensemble_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Depth, node count and weight of every tree of the tuned ensembles."""
     run = model_run(spark, folder)
     return regression.ensemble_summary(
-        spark, {k: run.tuned[k].bestModel for k in ("boosted_trees", "random_forest")}
+        spark, {k: run.tuned[k].best_model for k in ("boosted_trees", "random_forest")}
     )
 
 
@@ -368,7 +358,7 @@ def prediction_sample(spark: SparkSession, folder: str, n: int = 20) -> DataFram
 def save_and_load_model(spark: SparkSession, folder: str) -> DataFrame:
     """Save the tuned linear model, load it back, and score the test rows with both."""
     run = model_run(spark, folder)
-    model = run.tuned["linear"].bestModel
+    model = run.tuned["linear"].best_model
     path = output_path(spark, "saved_models", fresh=True)
     model.write().save(path)
     reloaded = LinearRegressionModel.load(path).setPredictionCol("reloaded_prediction")
@@ -409,7 +399,7 @@ def score_open_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Predict how long each still-open listed request will take, with the saved model."""
     run = model_run(spark, folder)
     encoder = PipelineModel.load(f"{run.run_dir}/encoder")
-    model = CrossValidatorModel.load(f"{run.run_dir}/models/linear").bestModel
+    model = LinearRegressionModel.load(f"{run.run_dir}/models/linear/best")
     pending = open_requests(inputs.raw_requests(spark, folder), inputs.taxonomy(spark, folder), inputs.zip_ranges(spark, folder))
     scored = model.transform(encoder.transform(pending))
     out = scored.select(

@@ -119,7 +119,7 @@ def test_split_is_independent_of_partitioning(spark, small):
 
 def test_linear_prediction_is_the_linear_form(spark, small):
     run = models.model_run(spark, small)
-    model = run.tuned["linear"].bestModel
+    model = run.tuned["linear"].best_model
     w, b = model.coefficients.toArray(), model.intercept
     for r in model.transform(run.test()).limit(20).collect():
         assert np.isclose(r.prediction, b + r.features.toArray() @ w)
