@@ -251,3 +251,34 @@ def union_requests(first: DataFrame, second: DataFrame) -> DataFrame:
             f"extracts differ in columns: {sorted(set(first.columns) ^ set(second.columns))}"
         )
     return first.unionByName(second)
+
+
+def resolution_by_channel(cleaned: DataFrame) -> DataFrame:
+    """Mean hours to resolve per submission channel and complaint type.
+
+    Shows whether requests sent by phone, online or by mobile app close at
+    different speeds for the same kind of complaint.
+    """
+    return cleaned.groupBy("open_data_channel_type", "complaint_type").agg(
+        F.avg("time_to_resolve_in_hrs").alias("mean_hours"), _count().alias("requests")
+    )
+
+
+def monthly_resolution_trend(cleaned: DataFrame) -> DataFrame:
+    """Requests and mean hours per issue category and calendar month of creation.
+
+    Unlike the pooled month-of-year counts, each (year, month) is its own
+    point, so a change between years stays visible; the month-over-month
+    change of the mean comes from a window over each category's few months.
+    """
+    monthly = cleaned.groupBy(
+        "issue_category",
+        dates.year_of("creation_timestamp").alias("creation_year"),
+        F.col("creation_month"),
+    ).agg(_count().alias("requests"), F.avg("time_to_resolve_in_hrs").alias("mean_hours"))
+    index = F.col("creation_year") * 12 + F.col("creation_month")
+    previous = Window.partitionBy("issue_category").orderBy(index).rangeBetween(-1, -1)
+    return monthly.withColumn("prev_mean_hours", F.first("mean_hours").over(previous)).select(
+        "issue_category", "creation_year", "creation_month", "requests", "mean_hours",
+        (F.col("mean_hours") - F.col("prev_mean_hours")).alias("mean_hours_change"),
+    )

@@ -371,23 +371,27 @@ def open_requests(raw: DataFrame, taxonomy, ranges) -> DataFrame:
 
     A row qualifies when its type is listed, city, ZIP and latitude are
     present after upper-casing, normalization and imputation, its creation
-    date parses and its closing date is null or empty, and no row of its key
-    carries a closing date. Repeated rows of a key collapse to one.
+    date parses and its closing date is null or empty. A key is open when it
+    has a qualifying row and no row with a closing date; repeated rows of a
+    key collapse to one. Both facts come from one aggregation per key.
     """
-    closed_keys = raw.where(F.col("closed_date").isNotNull() & (F.col("closed_date") != "")).select("unique_key")
-    df = cleaning.categorize_requests(raw, taxonomy)
-    df = cleaning.normalize_zip_column(cleaning.uppercase_columns(df))
+    df = cleaning.normalize_zip_column(cleaning.uppercase_columns(raw))
     df = cleaning.impute_area_from_zip(df, ranges)
     df = cleaning.add_timestamps(df)
-    city = F.col("city")
-    df = df.where(
-        city.isNotNull() & (city != "") & F.col("incident_zip").isNotNull() & F.col("latitude").isNotNull()
-        & F.col("creation_timestamp").isNotNull()
-        & (F.col("closed_date").isNull() | (F.col("closed_date") == ""))
-    ).join(closed_keys, "unique_key", "left_anti")
+    city, closed = F.col("city"), F.col("closed_date")
+    has_closing = closed.isNotNull() & (closed != "")
+    qualifies = (
+        taxonomy.is_listed(F.col("complaint_type")) & city.isNotNull() & (city != "")
+        & F.col("incident_zip").isNotNull() & F.col("latitude").isNotNull()
+        & F.col("creation_timestamp").isNotNull() & ~has_closing
+    )
     fields = ["creation_timestamp", "agency", "borough", "complaint_type", "open_data_channel_type"]
-    best = df.groupBy("unique_key").agg(F.max(F.struct(*fields)).alias("__r"))
-    out = best.select("unique_key", *[F.col("__r")[f].alias(f) for f in fields])
+    per_key = df.groupBy("unique_key").agg(
+        F.max(has_closing).alias("__closed"),
+        F.max(F.when(qualifies, F.struct(*fields))).alias("__r"),
+    )
+    out = per_key.where(~F.col("__closed") & F.col("__r").isNotNull())
+    out = out.select("unique_key", *[F.col("__r")[f].alias(f) for f in fields])
     return out.withColumns({
         "creation_month": dates.month_of("creation_timestamp"),
         "creation_day": dates.day_of_month("creation_timestamp"),

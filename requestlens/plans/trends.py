@@ -122,3 +122,13 @@ def union_years(spark: SparkSession, folder: str) -> DataFrame:
     first = cleaned.where(F.col("__year") == 2018).select(*columns)
     second = cleaned.where(F.col("__year") == 2019).select(*reversed(columns))
     return trends.union_requests(first, second)
+
+
+def resolution_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean hours to resolve per submission channel and complaint type."""
+    return trends.resolution_by_channel(inputs.cleaned_requests(spark, folder))
+
+
+def monthly_resolution_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and mean hours per category and calendar month, with the change from the month before."""
+    return trends.monthly_resolution_trend(inputs.cleaned_requests(spark, folder))

@@ -138,3 +138,38 @@ READ_FEATURE_TABLE_SQL = ONE_HOT_ENCODE_SQL
 RESOLUTION_QUANTILE_BOUNDS_SQL = _WITH + """
 SELECT complaint_type, count(*) AS requests, min(time_to_resolve_in_hrs) AS min_hours,
        max(time_to_resolve_in_hrs) AS max_hours FROM cleaned GROUP BY 1"""
+
+# Still-open requests of listed types, one per key, as scoring reads them.
+OPEN_REQUESTS_SQL = """
+WITH listed AS (SELECT complaint_type FROM complaint_types WHERE issue_category IS NOT NULL),
+z AS (
+  SELECT s.*, upper(s.city) AS up_city, upper(s.borough) AS up_borough,
+         CASE WHEN regexp_full_match(substr(incident_zip, 1, 5), '[0-9]{5}') THEN substr(incident_zip, 1, 5) END AS zip5,
+         s.complaint_type IN (SELECT complaint_type FROM listed) AS is_listed
+  FROM service_requests s),
+a AS (
+  SELECT z.*, coalesce(z.up_city, r.borough) AS city2
+  FROM z LEFT JOIN zip_ranges r ON TRY_CAST(z.zip5 AS INTEGER) > r.zip_low AND TRY_CAST(z.zip5 AS INTEGER) < r.zip_high),
+t AS (
+  SELECT *, CAST(epoch(coalesce(try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p'),
+        try_strptime(created_date, '%d/%m/%Y %I:%M:%S %p'), try_strptime(created_date, '%m/%d/%Y %H:%M:%S'),
+        try_strptime(created_date, '%d/%m/%Y %H:%M:%S'))) AS BIGINT) AS creation_timestamp FROM a),
+closed_keys AS (SELECT DISTINCT unique_key FROM service_requests WHERE closed_date IS NOT NULL AND closed_date <> '')
+SELECT DISTINCT unique_key FROM t
+WHERE is_listed AND city2 IS NOT NULL AND city2 <> '' AND zip5 IS NOT NULL AND latitude IS NOT NULL
+  AND creation_timestamp IS NOT NULL AND (closed_date IS NULL OR closed_date = '')
+  AND unique_key NOT IN (SELECT unique_key FROM closed_keys)"""
+
+RESOLUTION_BY_CHANNEL_SQL = _WITH + """
+SELECT open_data_channel_type, complaint_type, avg(time_to_resolve_in_hrs) AS mean_hours, count(*) AS requests
+FROM cleaned GROUP BY 1, 2"""
+
+MONTHLY_RESOLUTION_TREND_SQL = _WITH + """
+, m AS (
+  SELECT issue_category, CAST(year(make_timestamp(creation_timestamp * 1000000)) AS INTEGER) AS creation_year,
+         creation_month, count(*) AS requests, avg(time_to_resolve_in_hrs) AS mean_hours
+  FROM cleaned GROUP BY 1, 2, 3)
+SELECT a.issue_category, a.creation_year, a.creation_month, a.requests, a.mean_hours,
+       a.mean_hours - b.mean_hours AS mean_hours_change
+FROM m a LEFT JOIN m b ON b.issue_category = a.issue_category
+  AND b.creation_year * 12 + b.creation_month = a.creation_year * 12 + a.creation_month - 1"""

@@ -53,6 +53,8 @@ CASES = [
     (trends.peaks_per_group, trends_sql.peaks_per_group_sql(3)),
     (trends.distinct_zips_per_type, trends_sql.DISTINCT_ZIPS_PER_TYPE_SQL),
     (trends.union_years, trends_sql.UNION_YEARS_SQL),
+    (trends.resolution_by_channel, trends_sql.RESOLUTION_BY_CHANNEL_SQL),
+    (trends.monthly_resolution_trend, trends_sql.MONTHLY_RESOLUTION_TREND_SQL),
     (models.train_test_split, trends_sql.TRAIN_TEST_SPLIT_SQL),
     (models.one_hot_encode, trends_sql.ONE_HOT_ENCODE_SQL),
     (models.read_feature_table, trends_sql.READ_FEATURE_TABLE_SQL),

@@ -1,6 +1,8 @@
 """Model laws: ridge against its closed form, metric formulas, tuned models
 against the mean predictor, tree summaries, reloads and the split."""
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -134,3 +136,23 @@ def test_one_hot_indicators(spark):
     )
     (row,) = features.one_hot_encode(df).collect()
     assert row.active_features == ["agency=HPD", "complaint_type=Noise", "open_data_channel_type=PHONE"]
+
+
+def test_open_requests_match_sql(spark, data_root):
+    from requestlens.plans import trends_sql
+    from tests.compare import assert_same_rows
+
+    for scale in ("odd", "sf0.001"):
+        folder = f"{data_root}/{scale}"
+        pending = models.open_requests(
+            inputs.raw_requests(spark, folder), inputs.taxonomy(spark, folder), inputs.zip_ranges(spark, folder)
+        ).select("unique_key")
+        assert_same_rows(pending, folder, trends_sql.OPEN_REQUESTS_SQL)
+
+
+def test_scores_are_the_saved_linear_model(spark, small):
+    scores = models.score_open_requests(spark, small).collect()
+    assert scores
+    for r in scores:
+        seconds = Decimal(repr(r.predicted_hours * 3600)).quantize(Decimal(1), rounding=ROUND_HALF_UP)
+        assert r.expected_close_timestamp == r.creation_timestamp + int(seconds)
