@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from requestlens.session import ensure_checkpoint_dir
+
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -18,6 +20,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "posit
     so the tags are fixed. Only one count per partition reaches a single
     task: the running start of each partition, broadcast back.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("__rid", F.monotonically_increasing_id())
     ordered = ordered.checkpoint(eager=True)
     part = F.shiftright(F.col("__rid"), _INDEX_BITS)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from requestlens.config import ClusteringParams
 from requestlens.operators import clustering, zips
 from requestlens.plans import inputs
-from requestlens.session import output_path
+from requestlens.session import ensure_checkpoint_dir, output_path
 from requestlens.sources import tables
 
 
@@ -22,7 +22,7 @@ def _scaled(spark: SparkSession, folder: str) -> DataFrame:
     """Scaled profiles, checkpointed: every later fit reads these few rows, not the export."""
     cleaned = inputs.cleaned_requests(spark, folder)
     vectors = clustering.profile_vectors(zips.zip_profiles(cleaned, _listed(spark, folder)))
-    output_path(spark)  # makes sure the session has a checkpoint folder
+    ensure_checkpoint_dir(spark)
     return clustering.scale_profiles(vectors).checkpoint(eager=True)
 
 
@@ -137,6 +137,7 @@ def cluster_zip_codes(
     overwrite, so a repeated run replaces its own outputs.
     """
     vectors = clustering.profile_vectors(zips.zip_profiles(cleaned, listed_types))
+    ensure_checkpoint_dir(spark)
     scaled = clustering.scale_profiles(vectors).checkpoint(eager=True)
     sample = clustering.sample_rows(scaled, params.sample_fraction, params.sample_seed)
     elbow = clustering.elbow_costs(spark, scaled, sample, params.sweep_ks, params.seed, params.max_iter)

@@ -35,6 +35,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder; returns the folder."""
+    return shared_root(spark)
+
+
 def output_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A path under the shared folder; ``fresh`` appends a unique leaf."""
     leaf = list(parts) + ([uuid.uuid4().hex] if fresh else [])
