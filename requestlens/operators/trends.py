@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from requestlens.functions import dates
 from requestlens.operators.ordering import number_rows
+from requestlens.session import ensure_checkpoint_dir
 
 MAJOR_BOROUGH_MIN = 5000
 
@@ -176,12 +177,15 @@ def year_over_year(cleaned: DataFrame) -> DataFrame:
 def popular_types(raw: DataFrame, top_n: int = 13) -> DataFrame:
     """The ``top_n`` raw complaint types by requests, and the number of distinct types.
 
-    Types compare as exported text; null is left out. The top rows come from
-    a distributed take-ordered; the distinct count is one small aggregate.
+    Types compare as exported text; null is left out. The per-type counts
+    (one row per distinct type) are checkpointed, so the export is scanned
+    once; the distinct count and the take-ordered top rows both read them.
     """
     counts = raw.where(F.col("complaint_type").isNotNull()).groupBy("complaint_type").agg(
         _count().alias("requests")
     )
+    ensure_checkpoint_dir(raw.sparkSession)
+    counts = counts.checkpoint(eager=True)
     distinct_types = counts.count()
     top = counts.orderBy(F.col("requests").desc(), F.col("complaint_type").asc()).limit(top_n)
     rank = F.row_number().over(Window.orderBy(F.col("requests").desc(), F.col("complaint_type").asc()))
