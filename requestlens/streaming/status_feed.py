@@ -7,7 +7,8 @@ stays bounded. Aggregates run in update mode: every micro-batch emits the
 current values of the keys it touched, and the sink appends them to a
 change log partitioned by batch id. A replayed batch overwrites its own
 partition, so a restart from the checkpoint neither loses nor repeats rows;
-readers take the latest batch's row per key.
+readers take the latest batch's row per key. Compaction folds the log into
+a snapshot so that reads merge only the batches written since.
 """
 
 from __future__ import annotations
@@ -70,12 +71,16 @@ def _log_writer(log_path: str):
     return write
 
 
-def start_upsert(aggregated: DataFrame, log_path: str, checkpoint: str, available_now: bool = True,
+def start_upsert(aggregated: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True,
                  name: str | None = None) -> StreamingQuery:
-    """Run an update-mode aggregation into a change log keyed by micro-batch id."""
+    """Run an update-mode aggregation into the upsert table at ``table_dir``.
+
+    Each micro-batch lands in its own ``batch_id`` partition of the table's
+    change log; a replayed batch overwrites its partition.
+    """
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(_log_writer(log_path))
+        .foreachBatch(_log_writer(f"{table_dir}/log"))
         .option("checkpointLocation", checkpoint)
     )
     if name:
@@ -86,15 +91,58 @@ def start_upsert(aggregated: DataFrame, log_path: str, checkpoint: str, availabl
 
 
 def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The state table: each key's row from the latest micro-batch that emitted it."""
+    """Each key's row from the latest micro-batch that emitted it."""
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
     return best.select(*keys, *[F.col("__row")[c].alias(c) for c in values])
 
 
-def status_table(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current status per request from the change log."""
-    state = latest_rows(spark.read.parquet(log_path), ["unique_key"])
+def _snapshots(spark: SparkSession, table_dir: str, schema) -> DataFrame | None:
+    """Compacted snapshots, partitioned by ``upto`` (the last batch each covers)."""
+    try:
+        return spark.read.schema(schema.add("upto", "bigint")).parquet(f"{table_dir}/snapshots")
+    except Exception:
+        return None
+
+
+def read_upsert_table(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
+    """The current table: the newest snapshot merged with the batches written after it.
+
+    Batches already folded into the snapshot are pruned by partition filter,
+    so a read merges only the log's tail.
+    """
+    log = spark.read.parquet(f"{table_dir}/log")
+    value_schema = log.drop("batch_id").schema
+    snaps = _snapshots(spark, table_dir, value_schema)
+    upto_row = snaps.agg(F.max("upto")).first() if snaps is not None else None
+    upto = upto_row[0] if upto_row is not None else None
+    if upto is None:
+        return latest_rows(log, keys)
+    base = snaps.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
+    tail = log.where(F.col("batch_id") > upto)
+    return latest_rows(base.unionByName(tail), keys)
+
+
+def compact(spark: SparkSession, table_dir: str, keys: list[str]) -> int | None:
+    """Fold everything logged so far into a new snapshot; returns the batch it covers.
+
+    Snapshots are new folders, each written once; nothing is removed, and a
+    reader keeps using the previous snapshot until the new one is complete.
+    """
+    log = spark.read.parquet(f"{table_dir}/log")
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    current = read_upsert_table(spark, table_dir, keys).withColumn("upto", F.lit(upto).cast("bigint"))
+    current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(
+        f"{table_dir}/snapshots"
+    )
+    return upto
+
+
+def status_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current status per request from the upsert table."""
+    state = read_upsert_table(spark, table_dir, ["unique_key"])
     return state.select(
         "unique_key", F.col("current.status").alias("status"), F.col("current.closed_date").alias("closed_date"),
         F.col("current.resolution_action_updated_date").alias("resolution_action_updated_date"),
@@ -102,9 +150,9 @@ def status_table(spark: SparkSession, log_path: str) -> DataFrame:
     )
 
 
-def hourly_closures(spark: SparkSession, log_path: str) -> DataFrame:
-    """Closures and distinct closed requests per event hour, from the change log."""
-    state = latest_rows(spark.read.parquet(log_path), ["hour_start", "unique_key"])
+def hourly_closures(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Closures and distinct closed requests per event hour, from the upsert table."""
+    state = read_upsert_table(spark, table_dir, ["hour_start", "unique_key"])
     return state.groupBy("hour_start").agg(
         F.sum("closures").cast("bigint").alias("closures"), F.count(F.lit(1)).cast("bigint").alias("requests")
     )

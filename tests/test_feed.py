@@ -39,25 +39,30 @@ def _arrival_chunks(spark, small, parts):
 def test_stream_restart_neither_loses_nor_repeats(spark, small, scratch):
     source = f"{scratch}/landing"
     schema, chunks = _arrival_chunks(spark, small, 4)
-    log, checkpoint = f"{scratch}/log", f"{scratch}/checkpoint"
+    table, checkpoint = f"{scratch}/table", f"{scratch}/checkpoint"
 
     def land(i):
         chunks[i].coalesce(1).write.parquet(f"{source}/part{i}")
 
     def run():
         stream = status_feed.read_feed(spark, f"{source}/*/*.parquet", schema, max_files_per_trigger=1)
-        q = status_feed.start_upsert(status_feed.current_status(stream), log, checkpoint)
+        q = status_feed.start_upsert(status_feed.current_status(stream), table, checkpoint)
         q.awaitTermination()
 
     land(0)
     land(1)
     run()
     run()  # a restart with nothing new must not repeat counts
+    before = sorted(map(tuple, status_feed.status_table(spark, table).collect()))
+    assert status_feed.compact(spark, table, ["unique_key"]) is not None
+    assert sorted(map(tuple, status_feed.status_table(spark, table).collect())) == before
     land(2)
     land(3)
     run()
-    result = status_feed.status_table(spark, log)
+    result = status_feed.status_table(spark, table)
     assert_same_rows(result, small, feed_sql.STREAM_STATUS_UPDATES_SQL)
+    status_feed.compact(spark, table, ["unique_key"])
+    assert_same_rows(status_feed.status_table(spark, table), small, feed_sql.STREAM_STATUS_UPDATES_SQL)
 
 
 def test_hourly_closures_stream_matches_batch(spark, small):
