@@ -1,8 +1,8 @@
 """The full analysis: cleaning, trend reports, ZIP clustering and the three
 regressors over one cleaned table, every result written under one run folder.
 
-The run is restartable. Each stage checks for its committed output and
-skips work already done; reports are written in overwrite mode, models are
+The run is restartable. Each stage is marked in the run's ledger once its
+output is committed, and marked stages are skipped on a rerun; reports are written in overwrite mode, models are
 saved with overwrite, and model report rows replace their own run's
 partition, so repeating a run never duplicates rows or refuses a path.
 """

@@ -3,10 +3,10 @@
 A run writes everything it makes under one folder: the model input (the
 cleaned rows' features with their split and fold), the fitted encoder, one
 tuned model per kind with its cross-validation grid, the linear model's
-training summary and the metrics.
-Each stage is skipped when its committed output is already there, so a
-stopped run resumes where it stopped, and a finished one is reused by every
-query that needs its models. Report rows go to a table partitioned by run
+training summary and the metrics. Each stage is marked in the run's ledger
+once its output is committed and is skipped when marked, so a stopped run
+resumes where it stopped, and a finished one is reused by every query that
+needs its models. Report rows go to a table partitioned by run
 id; rewriting a run replaces only its own partition.
 """
 

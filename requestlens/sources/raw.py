@@ -38,6 +38,7 @@ def read_raw_requests(
     fmt: str = "parquet",
     columns: Sequence[str] = RAW_COLUMNS,
     required: Sequence[str] = REQUIRED_RAW_COLUMNS,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read a raw export with an explicit all-text schema.
 
@@ -45,6 +46,10 @@ def read_raw_requests(
     job fails before reading any rows if a required column is missing.
     Values pass through unchanged: no trimming, case change or inference.
     Columns of ``columns`` absent from the file come back as null text.
+
+    CSV fields may hold line breaks (free-text descriptions), so CSV is read
+    with ``multiline`` on, which reads each file in one task; for exports
+    known to have none, ``multiline=False`` lets Spark split large files.
     """
     names = _header_names(spark, path, fmt)
     canonical = normalized_names(names)
@@ -59,7 +64,7 @@ def read_raw_requests(
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", True)
+            .option("multiLine", multiline)
             .csv(path)
         )
     else:
