@@ -31,6 +31,8 @@ from requestlens.session import output_path
 from requestlens.sources import tables
 
 DEFAULT_PARAMS = ModelParams()
+# Bumped whenever the layout of a run folder changes, so older runs are never reused.
+RUN_FORMAT = "run-format-2"
 MODEL_INPUT_COLUMNS = (
     "unique_key", "creation_month", "creation_day", "creation_hour", "agency", "borough",
     "complaint_type", "open_data_channel_type", "time_to_resolve_in_hrs", "bucket", "split", "fold",
@@ -72,7 +74,7 @@ class ModelRun:
 def run_fingerprint(spark: SparkSession, folder: str, params: ModelParams) -> str:
     """A stable id for a run over a folder's export with given parameters."""
     files = sorted(spark.read.parquet(inputs.table_path(folder, "service_requests")).inputFiles())
-    text = "|".join([__version__, folder.rstrip("/"), *files, repr(params)])
+    text = "|".join([__version__, RUN_FORMAT, folder.rstrip("/"), *files, repr(params)])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 

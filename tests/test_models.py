@@ -4,6 +4,7 @@ against the mean predictor, tree summaries, reloads and the split."""
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from requestlens.operators import features, regression
@@ -156,3 +157,29 @@ def test_scores_are_the_saved_linear_model(spark, small):
     for r in scores:
         seconds = Decimal(repr(r.predicted_hours * 3600)).quantize(Decimal(1), rounding=ROUND_HALF_UP)
         assert r.expected_close_timestamp == r.creation_timestamp + int(seconds)
+
+
+def test_unseen_and_null_values_encode_as_zeros(spark):
+    # Made-up cleaned rows: the encoder learns two agencies and one borough.
+    schema = ("unique_key string, creation_month int, creation_day int, creation_hour int,"
+              " time_to_resolve_in_hrs double, agency string, borough string, complaint_type string,"
+              " open_data_channel_type string")
+    train = spark.createDataFrame(
+        [("1", 1, 1, 1, 1.0, "A", "X", "T", "PHONE"), ("2", 2, 2, 2, 2.0, "B", "X", "T", "PHONE")], schema
+    )
+    encoder = features.fit_encoder(train)
+    names = features.slot_names(encoder)
+    assert names == ["creation_month", "creation_day", "creation_hour", "agency=A", "agency=B",
+                     "borough=X", "complaint_type=T", "open_data_channel_type=PHONE"]
+    other = spark.createDataFrame([("3", 3, 3, 3, 3.0, "Z", None, "T", "PHONE")], schema)
+    (row,) = features.encode(other, encoder).collect()
+    assert row.features.toArray().tolist() == [3.0, 3.0, 3.0, 0.0, 0.0, 0.0, 1.0, 1.0]
+
+
+def test_saving_over_a_model_needs_overwrite(spark, small, scratch):
+    model = models.model_run(spark, small).tuned["linear"].best_model
+    path = f"{scratch}/model"
+    model.write().save(path)
+    with pytest.raises(Exception):
+        model.write().save(path)
+    model.write().overwrite().save(path)
