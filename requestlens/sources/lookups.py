@@ -1,6 +1,6 @@
 """Small lookup tables compiled into column expressions.
 
-The complaint-type taxonomy and the ZIP ranges are bounded reference
+The complaint-type taxonomy and the ZIP ranges are bounded lookup
 tables. They are read once, size-checked, validated, and turned into CASE
 expressions so the request table is filtered and tagged in a single scan,
 with the type filter pushed into the file reader.
