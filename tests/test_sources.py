@@ -97,3 +97,29 @@ def test_cleaning_is_one_scan_with_pushed_type_filter(spark, small):
     assert "PushedFilters: [In(complaint_type" in plan
     assert "Exchange" not in plan
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _combines_before_shuffle(plan: str) -> bool:
+    """The operator just below the exchange nearest the scan is a partial aggregate."""
+    below = plan.rsplit("Exchange", 1)[1]
+    return "partial_" in below.split("\n")[1] or "partial_" in below.split("\n")[2]
+
+
+def test_zip_profiles_combine_before_the_shuffle(spark, small):
+    from requestlens.plans import clusters
+
+    assert _combines_before_shuffle(_plan(clusters.zip_profiles(spark, small)))
+
+
+def test_latest_versions_combine_before_the_shuffle(spark, small):
+    from requestlens.operators import versions
+
+    latest = versions.latest_request_versions(inputs.raw_requests(spark, small))
+    assert _combines_before_shuffle(_plan(latest))
+
+
+def test_report_scopes_combine_before_the_shuffle(spark, small):
+    from requestlens.operators import trends
+
+    report = trends.complaint_type_report(inputs.cleaned_requests(spark, small))
+    assert _combines_before_shuffle(_plan(report))
