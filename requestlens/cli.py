@@ -42,7 +42,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding service_requests, complaint_types, zip_ranges (and request_updates)")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"requestlens-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"requestlens-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     JOBS[args.job](spark, args.folder).show(args.show, truncate=False)
 
 

@@ -130,6 +130,10 @@ class CleaningRules:
     unused_columns: tuple[str, ...] = UNUSED_COLUMNS
     sparse_threshold: float = 0.25
     date_formats: tuple[str, ...] = DATE_FORMATS
+    # Read only the first 19 characters with 24-hour layouts for timestamps and
+    # durations, ignoring AM/PM, as older exports of these reports did; months,
+    # days and hours of day still come from the full reading.
+    ignore_meridiem: bool = False
 
 
 @dataclass(frozen=True)

@@ -83,12 +83,32 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.where(_complete())
 
 
-def add_timestamps(df: DataFrame, formats: Sequence[str] = DEFAULT_RULES.date_formats) -> DataFrame:
-    """Add creation_timestamp and closing_timestamp as zone-free epoch seconds."""
+MERIDIEM_FREE_FORMATS = ("MM/dd/yyyy HH:mm:ss", "dd/MM/yyyy HH:mm:ss")
+
+
+def add_timestamps(
+    df: DataFrame, formats: Sequence[str] = DEFAULT_RULES.date_formats, ignore_meridiem: bool = False
+) -> DataFrame:
+    """Add creation_timestamp and closing_timestamp as zone-free epoch seconds.
+
+    With ``ignore_meridiem`` the timestamps read only the first 19 characters
+    as 24-hour time (02:30:00 PM counts as 02:30); the full readings are kept
+    in creation_clock and closing_clock for the calendar parts.
+    """
+    if not ignore_meridiem:
+        return df.withColumns(
+            {
+                "creation_timestamp": dates.epoch_seconds("created_date", formats),
+                "closing_timestamp": dates.epoch_seconds("closed_date", formats),
+            }
+        )
+    head = {c: F.substring(F.col(c), 1, 19) for c in ("created_date", "closed_date")}
     return df.withColumns(
         {
-            "creation_timestamp": dates.epoch_seconds("created_date", formats),
-            "closing_timestamp": dates.epoch_seconds("closed_date", formats),
+            "creation_clock": dates.epoch_seconds("created_date", formats),
+            "closing_clock": dates.epoch_seconds("closed_date", formats),
+            "creation_timestamp": dates.epoch_seconds(head["created_date"], MERIDIEM_FREE_FORMATS),
+            "closing_timestamp": dates.epoch_seconds(head["closed_date"], MERIDIEM_FREE_FORMATS),
         }
     )
 
@@ -108,8 +128,13 @@ def keep_positive_duration(df: DataFrame) -> DataFrame:
 
 
 def add_calendar_parts(df: DataFrame) -> DataFrame:
-    """Month, day and hour of creation and closing, and the time-of-day text."""
-    created, closed = F.col("creation_timestamp"), F.col("closing_timestamp")
+    """Month, day and hour of creation and closing, and the time-of-day text.
+
+    Parts come from the full date readings (creation_clock and closing_clock
+    when the timestamps ignore AM/PM).
+    """
+    created = F.col("creation_clock") if "creation_clock" in df.columns else F.col("creation_timestamp")
+    closed = F.col("closing_clock") if "closing_clock" in df.columns else F.col("closing_timestamp")
     return df.withColumns(
         {
             "creation_month": dates.month_of(created),
@@ -158,7 +183,7 @@ def clean_requests(
     df = normalize_zip_column(df)
     df = impute_area_from_zip(df, ranges)
     df = drop_incomplete(df)
-    df = add_timestamps(df, rules.date_formats)
+    df = add_timestamps(df, rules.date_formats, rules.ignore_meridiem)
     df = add_resolution_hours(df)
     df = keep_positive_duration(df)
     df = add_calendar_parts(df)
@@ -187,7 +212,7 @@ def annotate_rejections(
     df = uppercase_columns(df, rules.uppercase_columns)
     df = normalize_zip_column(df)
     df = impute_area_from_zip(df, ranges)
-    df = add_timestamps(df, rules.date_formats)
+    df = add_timestamps(df, rules.date_formats, rules.ignore_meridiem)
     df = add_resolution_hours(df)
     reason = (
         F.when(~_listed(taxonomy), F.lit("type"))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from requestlens.config import CLEANED_COLUMNS
+from requestlens.config import CLEANED_COLUMNS, CleaningRules
 from requestlens.functions.names import normalize_name, normalized_names
 from requestlens.operators import cleaning, profiling
 from requestlens.sources.lookups import Taxonomy, ZipRanges
@@ -156,3 +156,30 @@ def test_rejections_cover_every_dropped_row(spark):
     assert reasons == {"2": "type", "3": "incomplete", "4": "duration"}
     counts = [r.rows for r in profiling.row_counts(raw, TAXONOMY, RANGES).orderBy("stage_order").collect()]
     assert counts == [4, 3, 2, 1]
+
+
+@pytest.mark.parametrize(
+    "change, kept_hours",
+    [
+        ({}, 2.5),
+        ({"closed_date": "03/04/2019 02:00:00 PM"}, None),
+        ({"created_date": "03/04/2019 12:30:00 AM"}, None),
+        ({"created_date": "03/03/2019 12:30:00 PM"}, 23.0),
+    ],
+)
+def test_ignoring_meridiem_reads_the_clock_face(spark, change, kept_hours):
+    rules = CleaningRules(ignore_meridiem=True)
+    rows = cleaning.clean_requests(raw_frame(spark, [change]), TAXONOMY, RANGES, rules).collect()
+    if kept_hours is None:
+        assert rows == []
+    else:
+        (row,) = rows
+        assert row.time_to_resolve_in_hrs == kept_hours
+
+
+def test_ignoring_meridiem_keeps_true_hours_of_day(spark):
+    rules = CleaningRules(ignore_meridiem=True)
+    change = {"created_date": "03/04/2019 01:00:00 PM", "closed_date": "03/04/2019 03:00:00 PM"}
+    (row,) = cleaning.clean_requests(raw_frame(spark, [change]), TAXONOMY, RANGES, rules).collect()
+    assert (row.time_to_resolve_in_hrs, row.creation_hour, row.closing_hour) == (2.0, 13, 15)
+    assert "creation_clock" not in row.asDict()
