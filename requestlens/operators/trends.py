@@ -1,6 +1,10 @@
 """Trend reports over cleaned requests: volumes and resolution times by type,
 area, agency and calendar period.
 
+Reports take optional ``by`` columns (for example creation_year from
+``sources.tables.with_creation_year``) so extracts of several years are
+reported per year instead of pooled.
+
 Every report is one scan and one aggregation. Reports with several scopes
 (city-wide and per borough, or hour, day and month) emit one row per scope
 for each request and aggregate once; partial aggregation before the shuffle
@@ -10,6 +14,8 @@ landing on one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,26 +31,26 @@ def _count() -> Column:
     return F.count(F.lit(1)).cast("bigint")
 
 
-def type_counts(cleaned: DataFrame) -> DataFrame:
-    """Requests per complaint type, city-wide."""
-    return cleaned.groupBy("complaint_type").agg(_count().alias("requests"))
+def type_counts(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Requests per complaint type, city-wide (and per ``by`` group, such as creation_year)."""
+    return cleaned.groupBy(*by, "complaint_type").agg(_count().alias("requests"))
 
 
-def major_boroughs(cleaned: DataFrame, min_count: int = MAJOR_BOROUGH_MIN) -> DataFrame:
-    """Non-null boroughs with strictly more than ``min_count`` requests."""
-    counts = cleaned.where(F.col("borough").isNotNull()).groupBy("borough").agg(_count().alias("requests"))
+def major_boroughs(cleaned: DataFrame, min_count: int = MAJOR_BOROUGH_MIN, by: Sequence[str] = ()) -> DataFrame:
+    """Non-null boroughs with strictly more than ``min_count`` requests (per ``by`` group)."""
+    counts = cleaned.where(F.col("borough").isNotNull()).groupBy(*by, "borough").agg(_count().alias("requests"))
     return counts.where(F.col("requests") > F.lit(min_count))
 
 
-def borough_type_counts(cleaned: DataFrame, min_count: int = MAJOR_BOROUGH_MIN) -> DataFrame:
+def borough_type_counts(cleaned: DataFrame, min_count: int = MAJOR_BOROUGH_MIN, by: Sequence[str] = ()) -> DataFrame:
     """Requests per complaint type inside each major borough."""
-    report = complaint_type_report(cleaned, min_count)
+    report = complaint_type_report(cleaned, min_count, by)
     return report.where(F.col("scope_kind") == "borough").select(
-        F.col("scope").alias("borough"), "complaint_type", "requests"
+        *by, F.col("scope").alias("borough"), "complaint_type", "requests"
     )
 
 
-def complaint_type_report(cleaned: DataFrame, min_count: int = MAJOR_BOROUGH_MIN) -> DataFrame:
+def complaint_type_report(cleaned: DataFrame, min_count: int = MAJOR_BOROUGH_MIN, by: Sequence[str] = ()) -> DataFrame:
     """Requests per type city-wide (scope 'ALL') and in each major borough.
 
     Each row counts once city-wide and once for its borough; one aggregation
@@ -55,48 +61,48 @@ def complaint_type_report(cleaned: DataFrame, min_count: int = MAJOR_BOROUGH_MIN
         F.struct(F.lit("all").alias("kind"), F.lit("ALL").alias("scope")),
         F.struct(F.lit("borough").alias("kind"), F.col("borough").alias("scope")),
     )
-    exploded = cleaned.select("complaint_type", F.inline(scopes)).where(F.col("scope").isNotNull())
-    counts = exploded.groupBy("kind", "scope", "complaint_type").agg(_count().alias("requests"))
-    total = F.sum("requests").over(Window.partitionBy("kind", "scope"))
+    exploded = cleaned.select(*by, "complaint_type", F.inline(scopes)).where(F.col("scope").isNotNull())
+    counts = exploded.groupBy(*by, "kind", "scope", "complaint_type").agg(_count().alias("requests"))
+    total = F.sum("requests").over(Window.partitionBy(*by, "kind", "scope"))
     kept = counts.withColumn("__total", total).where(
         (F.col("kind") == "all") | (F.col("__total") > F.lit(min_count))
     )
-    return kept.select(F.col("kind").alias("scope_kind"), "scope", "complaint_type", "requests")
+    return kept.select(*by, F.col("kind").alias("scope_kind"), "scope", "complaint_type", "requests")
 
 
 CALENDAR_PERIODS = ("hour", "day", "month")
 
 
-def calendar_volume_report(cleaned: DataFrame) -> DataFrame:
+def calendar_volume_report(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Requests per issue category by creation hour, day of month and month, in one pass."""
     periods = F.array(
         F.struct(F.lit("hour").alias("period"), F.col("creation_hour").alias("value")),
         F.struct(F.lit("day").alias("period"), F.col("creation_day").alias("value")),
         F.struct(F.lit("month").alias("period"), F.col("creation_month").alias("value")),
     )
-    exploded = cleaned.select("issue_category", F.inline(periods))
-    counts = exploded.groupBy("issue_category", "period", "value").agg(_count().alias("requests"))
+    exploded = cleaned.select(*by, "issue_category", F.inline(periods))
+    counts = exploded.groupBy(*by, "issue_category", "period", "value").agg(_count().alias("requests"))
     label = F.when(F.col("period") == "month", dates.month_label("value"))
     return counts.select(
-        "issue_category", "period", F.col("value").cast("int"), label.alias("month_label"), "requests"
+        *by, "issue_category", "period", F.col("value").cast("int"), label.alias("month_label"), "requests"
     )
 
 
-def hourly_volume(cleaned: DataFrame) -> DataFrame:
+def hourly_volume(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Requests per issue category and creation hour 0 to 23."""
-    return cleaned.groupBy("issue_category", "creation_hour").agg(_count().alias("requests"))
+    return cleaned.groupBy(*by, "issue_category", "creation_hour").agg(_count().alias("requests"))
 
 
-def daily_volume(cleaned: DataFrame) -> DataFrame:
+def daily_volume(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Requests per issue category and creation day of month, pooled over months."""
-    return cleaned.groupBy("issue_category", "creation_day").agg(_count().alias("requests"))
+    return cleaned.groupBy(*by, "issue_category", "creation_day").agg(_count().alias("requests"))
 
 
-def monthly_volume(cleaned: DataFrame) -> DataFrame:
+def monthly_volume(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Requests per issue category and creation month, with month labels."""
-    counts = cleaned.groupBy("issue_category", "creation_month").agg(_count().alias("requests"))
+    counts = cleaned.groupBy(*by, "issue_category", "creation_month").agg(_count().alias("requests"))
     return counts.select(
-        "issue_category", "creation_month", dates.month_label("creation_month").alias("month_label"), "requests"
+        *by, "issue_category", "creation_month", dates.month_label("creation_month").alias("month_label"), "requests"
     )
 
 
@@ -111,33 +117,33 @@ def distinct_values(cleaned: DataFrame, columns=DISTINCT_COLUMNS) -> DataFrame:
     return long.where(F.col("value").isNotNull()).distinct()
 
 
-def resolution_by_type(cleaned: DataFrame) -> DataFrame:
+def resolution_by_type(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean hours to resolve per complaint type (double precision)."""
-    return cleaned.groupBy("complaint_type").agg(
+    return cleaned.groupBy(*by, "complaint_type").agg(
         F.avg("time_to_resolve_in_hrs").alias("mean_hours"), _count().alias("requests")
     )
 
 
-def resolution_by_agency_type(cleaned: DataFrame) -> DataFrame:
+def resolution_by_agency_type(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean hours each agency takes per complaint type."""
-    return cleaned.groupBy("agency", "complaint_type").agg(
+    return cleaned.groupBy(*by, "agency", "complaint_type").agg(
         F.avg("time_to_resolve_in_hrs").alias("mean_hours"), _count().alias("requests")
     )
 
 
-def resolution_time_report(cleaned: DataFrame) -> DataFrame:
+def resolution_time_report(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean hours per type city-wide (scope 'ALL') and inside each agency, in one pass."""
     scopes = F.array(
         F.struct(F.lit("all").alias("kind"), F.lit("ALL").alias("scope")),
         F.struct(F.lit("agency").alias("kind"), F.col("agency").alias("scope")),
     )
-    exploded = cleaned.select("complaint_type", "time_to_resolve_in_hrs", F.inline(scopes)).where(
+    exploded = cleaned.select(*by, "complaint_type", "time_to_resolve_in_hrs", F.inline(scopes)).where(
         F.col("scope").isNotNull()
     )
-    agg = exploded.groupBy("kind", "scope", "complaint_type").agg(
+    agg = exploded.groupBy(*by, "kind", "scope", "complaint_type").agg(
         F.avg("time_to_resolve_in_hrs").alias("mean_hours"), _count().alias("requests")
     )
-    return agg.select(F.col("kind").alias("scope_kind"), "scope", "complaint_type", "mean_hours", "requests")
+    return agg.select(*by, F.col("kind").alias("scope_kind"), "scope", "complaint_type", "mean_hours", "requests")
 
 
 def grouped_series(

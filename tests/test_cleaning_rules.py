@@ -183,3 +183,20 @@ def test_ignoring_meridiem_keeps_true_hours_of_day(spark):
     (row,) = cleaning.clean_requests(raw_frame(spark, [change]), TAXONOMY, RANGES, rules).collect()
     assert (row.time_to_resolve_in_hrs, row.creation_hour, row.closing_hour) == (2.0, 13, 15)
     assert "creation_clock" not in row.asDict()
+
+
+def test_reports_split_by_year_sum_to_the_pooled_report(spark, small):
+    from requestlens.operators import trends
+    from requestlens.plans import inputs
+    from requestlens.sources.tables import with_creation_year
+
+    cleaned = with_creation_year(inputs.cleaned_requests(spark, small))
+    pooled = {(r.issue_category, r.period, r.value): r.requests for r in trends.calendar_volume_report(cleaned).collect()}
+    per_year = {}
+    for r in trends.calendar_volume_report(cleaned, by=["creation_year"]).collect():
+        key = (r.issue_category, r.period, r.value)
+        per_year[key] = per_year.get(key, 0) + r.requests
+    assert per_year == pooled
+    yearly = trends.resolution_time_report(cleaned, by=["creation_year"])
+    assert yearly.columns[0] == "creation_year"
+    assert yearly.where("scope = 'ALL'").groupBy().sum("requests").first()[0] == cleaned.count()
