@@ -27,6 +27,8 @@ def profile_vectors(profiles: DataFrame) -> DataFrame:
 
 def scale_profiles(vectors: DataFrame) -> DataFrame:
     """Min-max scale each slot to [0, 1] across ZIP codes; a constant slot becomes 0.5."""
+    if vectors.isEmpty():
+        return vectors.select("zip_code", "features")
     as_vectors = vectors.select("zip_code", array_to_vector("features").alias("raw"))
     model = MinMaxScaler(inputCol="raw", outputCol="scaled").fit(as_vectors)
     return model.transform(as_vectors).select("zip_code", vector_to_array("scaled").alias("features"))
@@ -61,6 +63,10 @@ def nearest(features: Column, centres: Sequence[Sequence[float]]) -> Column:
 
 def assign_clusters(scaled: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Each ZIP's nearest centre and its Euclidean distance."""
+    if not centres:
+        return scaled.select(
+            "zip_code", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance")
+        ).where(F.lit(False))
     best = nearest(F.col("features"), centres)
     return scaled.select(
         "zip_code",
@@ -75,10 +81,18 @@ def fit_kmeans(scaled: DataFrame, k: int, seed: int, max_iter: int = 300) -> KMe
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(data)
 
 
-def centres_of(model: KMeansModel) -> list[list[float]]:
+def centres_of(model: KMeansModel | None) -> list[list[float]]:
+    """The centres of a fitted model; none for no model (no profiles to fit)."""
+    if model is None:
+        return []
     return [[float(x) for x in c] for c in model.clusterCenters()]
 
 
+def fit_if_any(scaled: DataFrame, k: int, seed: int, max_iter: int = 300) -> KMeansModel | None:
+    """Fit k-means, or return None when there is no profile to fit."""
+    return None if scaled.isEmpty() else fit_kmeans(scaled, k, seed, max_iter)
+
+
 def cluster_centres(spark: SparkSession, scaled: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     """One row per centre with its coordinates and member count."""
     members = assign_clusters(scaled, centres).groupBy("cluster").agg(F.count(F.lit(1)).cast("bigint").alias("members"))
@@ -102,8 +116,12 @@ def elbow_costs(
     """For each k, fit on the sample (all profiles if the sample has fewer rows
     than the largest k) and measure the cost over all profiles.
 
-    The costs of every k come from one aggregation over all profiles.
+    The costs of every k come from one aggregation over all profiles. With no
+    profiles there is nothing to fit and no row is returned.
     """
+    schema = "k int, cost double, centres array<array<double>>"
+    if scaled.isEmpty():
+        return spark.createDataFrame([], schema)
     fitting = sample if sample.count() >= max(ks) else scaled
     fitting = fitting.cache()
     try:
@@ -117,7 +135,7 @@ def elbow_costs(
         *[F.sum(nearest(F.col("features"), c)["d2"]).alias(f"k{k}") for k, c in solutions]
     ).first()
     rows = [(k, float(costs[f"k{k}"] or 0.0), c) for k, c in solutions]
-    return spark.createDataFrame(rows, "k int, cost double, centres array<array<double>>")
+    return spark.createDataFrame(rows, schema)
 
 
 def cluster_members(assignment: DataFrame) -> DataFrame:

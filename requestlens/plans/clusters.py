@@ -80,7 +80,7 @@ def elbow_costs(spark: SparkSession, folder: str, params: ClusteringParams = Clu
 
 def _fitted(spark: SparkSession, folder: str, params: ClusteringParams) -> tuple[DataFrame, KMeansModel]:
     scaled = _scaled(spark, folder)
-    return scaled, clustering.fit_kmeans(scaled, params.k, params.seed, params.max_iter)
+    return scaled, clustering.fit_if_any(scaled, params.k, params.seed, params.max_iter)
 
 
 def fit_clusters(spark: SparkSession, folder: str, params: ClusteringParams = ClusteringParams()) -> DataFrame:
@@ -121,7 +121,7 @@ class ClusteringRun:
     elbow: DataFrame
     centres: list[list[float]]
     report_path: str
-    model_path: str
+    model_path: str | None
 
 
 def cluster_zip_codes(
@@ -142,16 +142,20 @@ def cluster_zip_codes(
     sample = clustering.sample_rows(scaled, params.sample_fraction, params.sample_seed)
     elbow = clustering.elbow_costs(spark, scaled, sample, params.sweep_ks, params.seed, params.max_iter)
     tables.write_table(elbow, f"{out_dir}/elbow_costs", "overwrite")
-    model = clustering.fit_kmeans(scaled, params.k, params.seed, params.max_iter)
+    model = clustering.fit_if_any(scaled, params.k, params.seed, params.max_iter)
     model_path = f"{out_dir}/kmeans_model"
-    model.write().overwrite().save(model_path)
+    if model is not None:
+        model.write().overwrite().save(model_path)
     centres = clustering.centres_of(model)
     assignment = clustering.assign_clusters(scaled, centres)
     tables.write_table(assignment, f"{out_dir}/zip_clusters", "overwrite")
     report_path = f"{out_dir}/cluster_report"
     assignment = spark.read.parquet(f"{out_dir}/zip_clusters")
     tables.write_table(clustering.cluster_report(assignment), report_path, "overwrite")
-    return ClusteringRun(assignment, spark.read.parquet(f"{out_dir}/elbow_costs"), centres, report_path, model_path)
+    return ClusteringRun(
+        assignment, spark.read.parquet(f"{out_dir}/elbow_costs"), centres, report_path,
+        model_path if model is not None else None,
+    )
 
 
 def zip_clustering(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,3 +87,15 @@ def test_profiles_sum_to_row_counts(spark, small):
     profiles = clusters.zip_profiles(spark, small)
     bad = profiles.where(F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, x: a + x) != F.col("total"))
     assert bad.count() == 0
+
+
+def test_no_profiles_give_empty_results(spark, small, scratch):
+    from requestlens.operators import zips
+    from requestlens.plans import inputs
+
+    cleaned = inputs.cleaned_requests(spark, small).where(F.lit(False))
+    listed = inputs.taxonomy(spark, small).listed_types
+    run = clusters.cluster_zip_codes(spark, cleaned, listed, scratch)
+    assert run.assignment.count() == 0 and run.elbow.count() == 0 and run.model_path is None
+    scaled = clustering.scale_profiles(clustering.profile_vectors(zips.zip_profiles(cleaned, listed)))
+    assert scaled.count() == 0
