@@ -80,3 +80,55 @@ def merge_status_updates(requests: DataFrame, updates: DataFrame, formats=DATE_F
 def unknown_key_messages(requests: DataFrame, updates: DataFrame) -> DataFrame:
     """Feed messages naming keys the request table does not have."""
     return updates.join(requests.select("unique_key"), "unique_key", "left_anti")
+
+
+def open_request_backlog(raw: DataFrame, taxonomy, ranges, formats=DATE_FORMATS) -> DataFrame:
+    """Requests of listed types still open at the end of each month, per borough and type.
+
+    Each request counts once, in its latest snapshot (as latest_request_versions
+    picks it), with borough upper-cased and filled from its ZIP as cleaning
+    does. It is open at the end of a month when it was created before the
+    month ended and was not closed by then; a request without a closing date
+    stays open through the month of the export's latest creation, and one
+    whose creation or closing date is present but unreadable is left out.
+    Each request is expanded over the months it stays open, a
+    number bounded by the export's month span, and counted in one aggregation.
+    """
+    from requestlens.functions import dates
+    from requestlens.operators import cleaning
+
+    ranked = F.struct(
+        epoch_seconds("resolution_action_updated_date", formats).alias("event"),
+        _non_empty("closed_date").alias("has_closed"),
+        F.col("status"), F.col("closed_date"), F.col("created_date"),
+        F.col("complaint_type"), F.col("resolution_action_updated_date"),
+        F.col("borough"), F.col("incident_zip"),
+    )
+    latest = raw.groupBy("unique_key").agg(F.max(ranked).alias("__v")).select("unique_key", "__v.*")
+    latest = latest.where(taxonomy.is_listed(F.col("complaint_type")))
+    latest = cleaning.uppercase_columns(latest, ("borough",))
+    latest = cleaning.impute_area_from_zip(cleaning.normalize_zip_column(latest), ranges, ("borough",))
+    created = epoch_seconds("created_date", formats)
+    closed = epoch_seconds("closed_date", formats)
+
+    def month_index(secs):
+        return dates.year_of(secs) * 12 + dates.month_of(secs) - 1
+
+    timed = latest.select(
+        "borough", "complaint_type",
+        month_index(created).alias("__from"),
+        (month_index(closed) - 1).alias("__closed_before"),
+        _non_empty("closed_date").alias("__has_closing"),
+    ).where(F.col("__from").isNotNull() & (~F.col("__has_closing") | F.col("__closed_before").isNotNull()))
+    last = timed.agg(F.max("__from")).first()[0]
+    if last is None:
+        return timed.sparkSession.createDataFrame(
+            [], "month_end date, borough string, complaint_type string, open_requests bigint"
+        )
+    until = F.coalesce(F.col("__closed_before"), F.lit(last))
+    months = timed.where(until >= F.col("__from")).select(
+        "borough", "complaint_type", F.explode(F.sequence(F.col("__from"), until)).alias("__m")
+    )
+    counts = months.groupBy("__m", "borough", "complaint_type").agg(F.count(F.lit(1)).cast("bigint").alias("open_requests"))
+    month_end = F.last_day(F.make_date((F.col("__m") / 12).cast("int"), (F.col("__m") % 12 + 1).cast("int"), F.lit(1)))
+    return counts.select(month_end.alias("month_end"), "borough", "complaint_type", "open_requests")

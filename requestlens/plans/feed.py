@@ -19,6 +19,13 @@ def latest_request_versions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def open_request_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests of listed types still open at each month end, per borough and type."""
+    return versions.open_request_backlog(
+        inputs.raw_requests(spark, folder), inputs.taxonomy(spark, folder), inputs.zip_ranges(spark, folder)
+    )
+
+
 def merge_feed_into_table(spark: SparkSession, table_path: str, updates: DataFrame, out_path: str,
                           quarantine_path: str) -> DataFrame:
     """Merge the feed into a stored request table by key, writing the new version

@@ -1,5 +1,10 @@
 """DuckDB SQL stating what the request-version and feed queries return."""
 
+_PARSED = (
+    "coalesce(try_strptime({c}, '%m/%d/%Y %I:%M:%S %p'), try_strptime({c}, '%d/%m/%Y %I:%M:%S %p'), "
+    "try_strptime({c}, '%m/%d/%Y %H:%M:%S'), try_strptime({c}, '%d/%m/%Y %H:%M:%S'))"
+)
+
 _EVENT = (
     "epoch(coalesce(try_strptime({c}, '%m/%d/%Y %I:%M:%S %p'), try_strptime({c}, '%d/%m/%Y %I:%M:%S %p'), "
     "try_strptime({c}, '%m/%d/%Y %H:%M:%S'), try_strptime({c}, '%d/%m/%Y %H:%M:%S')))"
@@ -60,3 +65,35 @@ closing AS (
   FROM msg WHERE lower(trim(status)) = 'closed')
 SELECT date_trunc('hour', ts) AS hour_start, count(*) AS closures, count(DISTINCT unique_key) AS requests
 FROM closing WHERE ts IS NOT NULL GROUP BY 1"""
+
+OPEN_REQUEST_BACKLOG_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY
+      {_EVENT.format(c='resolution_action_updated_date')} DESC NULLS LAST,
+      (closed_date IS NOT NULL AND closed_date <> '') DESC,
+      status COLLATE C DESC NULLS LAST, closed_date COLLATE C DESC NULLS LAST, created_date COLLATE C DESC NULLS LAST,
+      complaint_type COLLATE C DESC NULLS LAST, resolution_action_updated_date COLLATE C DESC NULLS LAST,
+      borough COLLATE C DESC NULLS LAST, incident_zip COLLATE C DESC NULLS LAST) AS rn
+  FROM service_requests),
+latest AS (
+  SELECT r.*, CASE WHEN regexp_full_match(substr(incident_zip, 1, 5), '[0-9]{{5}}') THEN substr(incident_zip, 1, 5) END AS zip5
+  FROM ranked r WHERE rn = 1
+    AND complaint_type IN (SELECT complaint_type FROM complaint_types WHERE issue_category IS NOT NULL)),
+area AS (
+  SELECT l.*, coalesce(upper(l.borough), z.borough) AS borough2
+  FROM latest l LEFT JOIN zip_ranges z ON TRY_CAST(l.zip5 AS INTEGER) > z.zip_low AND TRY_CAST(l.zip5 AS INTEGER) < z.zip_high),
+timed AS (
+  SELECT borough2 AS borough, complaint_type,
+    year({_PARSED.format(c='created_date')}) * 12 + month({_PARSED.format(c='created_date')}) - 1 AS m_from,
+    year({_PARSED.format(c='closed_date')}) * 12 + month({_PARSED.format(c='closed_date')}) - 2 AS m_before,
+    (closed_date IS NOT NULL AND closed_date <> '') AS has_closing
+  FROM area),
+usable AS (SELECT * FROM timed WHERE m_from IS NOT NULL AND (NOT has_closing OR m_before IS NOT NULL)),
+bounds AS (SELECT max(m_from) AS last FROM usable),
+months AS (
+  SELECT u.borough, u.complaint_type, g.m
+  FROM usable u, bounds b, generate_series(u.m_from, coalesce(u.m_before, b.last)) AS g(m)
+  WHERE coalesce(u.m_before, b.last) >= u.m_from)
+SELECT last_day(make_date(CAST(m // 12 AS INTEGER), CAST(m % 12 + 1 AS INTEGER), 1)) AS month_end,
+       borough, complaint_type, count(*) AS open_requests
+FROM months GROUP BY 1, 2, 3"""

@@ -71,6 +71,7 @@ CASES = [
     (feed.upsert_status_updates, feed_sql.UPSERT_STATUS_UPDATES_SQL),
     (feed.stream_status_updates, feed_sql.STREAM_STATUS_UPDATES_SQL),
     (feed.stream_hourly_closures, feed_sql.STREAM_HOURLY_CLOSURES_SQL),
+    (feed.open_request_backlog, feed_sql.OPEN_REQUEST_BACKLOG_SQL),
 ]
 
 

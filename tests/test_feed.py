@@ -67,3 +67,23 @@ def test_stream_restart_neither_loses_nor_repeats(spark, small, scratch):
 
 def test_hourly_closures_stream_matches_batch(spark, small):
     assert_same_rows(feed.stream_hourly_closures(spark, small), small, feed_sql.STREAM_HOURLY_CLOSURES_SQL)
+
+
+def test_backlog_counts_months_open(spark):
+    from requestlens.config import RAW_COLUMNS
+    from requestlens.sources.lookups import Taxonomy, ZipRanges
+
+    # Made-up requests: one open from January through March, one still open
+    # since February, one closed inside its own month, one with an unreadable closing.
+    rows = [
+        ("1", "01/10/2019 09:00:00 AM", "04/02/2019 09:00:00 AM", "Noise", "11201", "Brooklyn"),
+        ("2", "02/10/2019 09:00:00 AM", None, "Noise", "11201", None),
+        ("3", "03/10/2019 09:00:00 AM", "03/11/2019 09:00:00 AM", "Noise", "11201", "Brooklyn"),
+        ("4", "03/10/2019 09:00:00 AM", "2019-04-01T00:00:00.000", "Noise", "11201", "Brooklyn"),
+    ]
+    cols = ["unique_key", "created_date", "closed_date", "complaint_type", "incident_zip", "borough"]
+    full = [tuple(dict(zip(cols, r)).get(c) for c in RAW_COLUMNS) for r in rows]
+    raw = spark.createDataFrame(full, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    out = versions.open_request_backlog(raw, Taxonomy.default(), ZipRanges.default())
+    got = {(str(r.month_end), r.borough): r.open_requests for r in out.collect()}
+    assert got == {("2019-01-31", "BROOKLYN"): 1, ("2019-02-28", "BROOKLYN"): 2, ("2019-03-31", "BROOKLYN"): 2}
