@@ -132,3 +132,33 @@ def open_request_backlog(raw: DataFrame, taxonomy, ranges, formats=DATE_FORMATS)
     counts = months.groupBy("__m", "borough", "complaint_type").agg(F.count(F.lit(1)).cast("bigint").alias("open_requests"))
     month_end = F.last_day(F.make_date((F.col("__m") / 12).cast("int"), (F.col("__m") % 12 + 1).cast("int"), F.lit(1)))
     return counts.select(month_end.alias("month_end"), "borough", "complaint_type", "open_requests")
+
+
+def feed_latency_report(updates: DataFrame, formats=DATE_FORMATS, accuracy: int = 10_000) -> DataFrame:
+    """How late each sending system delivers status messages.
+
+    Per source (null is its own group), over messages de-duplicated by
+    update_id: the count, and the mean, approximate median and 90th
+    percentile and maximum of the hours between the action's event time and
+    the message's arrival, plus the share arriving more than a day late.
+    Messages whose action date cannot be read are left out. The delay
+    spread is what a streaming job's watermark has to cover.
+    """
+    arrival = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at)")
+    event = epoch_seconds("resolution_action_updated_date", formats)
+    messages = updates.dropDuplicates(["update_id"]).select(
+        "source", ((arrival - event) / F.lit(3600.0)).alias("delay_hours")
+    ).where(F.col("delay_hours").isNotNull())
+    q = F.percentile_approx("delay_hours", [0.5, 0.9], accuracy)
+    agg = messages.groupBy("source").agg(
+        F.count(F.lit(1)).cast("bigint").alias("messages"),
+        F.avg("delay_hours").alias("mean_delay_hours"),
+        q.alias("__q"),
+        F.max("delay_hours").alias("max_delay_hours"),
+        F.avg((F.col("delay_hours") > 24).cast("double")).alias("late_share"),
+    )
+    return agg.select(
+        "source", "messages", "mean_delay_hours",
+        F.col("__q")[0].alias("p50_delay_hours"), F.col("__q")[1].alias("p90_delay_hours"),
+        "max_delay_hours", "late_share",
+    )

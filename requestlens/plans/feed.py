@@ -26,6 +26,11 @@ def open_request_backlog(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feed_latency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sending system, how late status messages arrive after their action."""
+    return versions.feed_latency_report(inputs.status_updates(spark, folder))
+
+
 def merge_feed_into_table(spark: SparkSession, table_path: str, updates: DataFrame, out_path: str,
                           quarantine_path: str) -> DataFrame:
     """Merge the feed into a stored request table by key, writing the new version

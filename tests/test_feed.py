@@ -87,3 +87,31 @@ def test_backlog_counts_months_open(spark):
     out = versions.open_request_backlog(raw, Taxonomy.default(), ZipRanges.default())
     got = {(str(r.month_end), r.borough): r.open_requests for r in out.collect()}
     assert got == {("2019-01-31", "BROOKLYN"): 1, ("2019-02-28", "BROOKLYN"): 2, ("2019-03-31", "BROOKLYN"): 2}
+
+
+def test_feed_latency_by_brute_force(spark, small):
+    import numpy as np
+
+    from requestlens.functions.dates import epoch_seconds
+
+    feed_df = inputs.status_updates(spark, small)
+    arrival = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at)")
+    rows = (
+        feed_df.dropDuplicates(["update_id"])
+        .select("source", ((arrival - epoch_seconds("resolution_action_updated_date")) / 3600.0).alias("d"))
+        .where("d IS NOT NULL").collect()
+    )
+    by_source = {}
+    for r in rows:
+        by_source.setdefault(r.source, []).append(r.d)
+    report = {r.source: r for r in versions.feed_latency_report(feed_df).collect()}
+    assert set(report) == set(by_source)
+    for source, values in by_source.items():
+        v, r = np.sort(np.array(values)), report[source]
+        n = len(v)
+        assert r.messages == n
+        assert np.isclose(r.mean_delay_hours, v.mean()) and np.isclose(r.max_delay_hours, v.max())
+        assert np.isclose(r.late_share, (v > 24).mean())
+        for q, got in ((0.5, r.p50_delay_hours), (0.9, r.p90_delay_hours)):
+            lo, hi = np.searchsorted(v, got, "left") + 1, np.searchsorted(v, got, "right")
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
