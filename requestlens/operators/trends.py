@@ -69,9 +69,6 @@ def complaint_type_report(cleaned: DataFrame, min_count: int = MAJOR_BOROUGH_MIN
     return kept.select(*by, F.col("kind").alias("scope_kind"), "scope", "complaint_type", "requests")
 
 
-CALENDAR_PERIODS = ("hour", "day", "month")
-
-
 def calendar_volume_report(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Requests per issue category by creation hour, day of month and month, in one pass."""
     periods = F.array(
