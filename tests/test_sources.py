@@ -123,3 +123,11 @@ def test_report_scopes_combine_before_the_shuffle(spark, small):
 
     report = trends.complaint_type_report(inputs.cleaned_requests(spark, small))
     assert _combines_before_shuffle(_plan(report))
+
+
+def test_command_line_runs_a_job(spark, small, capsys):
+    from requestlens import cli
+
+    cli.main(["row_counts", small, "--show", "4"])
+    out = capsys.readouterr().out
+    assert "positive_duration" in out and "listed_type" in out
