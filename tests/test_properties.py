@@ -67,3 +67,23 @@ def test_restarted_run_reuses_everything(spark, small):
     report = spark.read.parquet(tables["model_report"].path)
     keys = report.groupBy("run_id", "model", "split", "item").count()
     assert keys.where(F.col("count") > 1).count() == 0
+
+
+def test_results_do_not_depend_on_zone_or_partitioning(spark, small):
+    from requestlens.operators import cleaning
+    from requestlens.operators import trends as trend_ops
+
+    def snapshot(raw):
+        cleaned = cleaning.clean_requests(raw, inputs.taxonomy(spark, small), inputs.zip_ranges(spark, small))
+        rows = sorted(map(tuple, cleaned.collect()), key=repr)
+        report = sorted(map(tuple, trend_ops.calendar_volume_report(cleaned).collect()), key=repr)
+        return rows, report
+
+    base = snapshot(inputs.raw_requests(spark, small))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = snapshot(inputs.raw_requests(spark, small).repartition(7))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == base
