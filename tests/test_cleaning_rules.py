@@ -200,3 +200,14 @@ def test_reports_split_by_year_sum_to_the_pooled_report(spark, small):
     yearly = trends.resolution_time_report(cleaned, by=["creation_year"])
     assert yearly.columns[0] == "creation_year"
     assert yearly.where("scope = 'ALL'").groupBy().sum("requests").first()[0] == cleaned.count()
+
+
+def test_borough_exactly_at_threshold_is_not_major(spark):
+    from requestlens.operators import trends
+
+    rows = [{"borough": "Bronx", "incident_zip": "10451"}] * 3 + [{}] * 2
+    cleaned = cleaning.clean_requests(raw_frame(spark, rows), TAXONOMY, RANGES)
+    majors = {r.borough: r.requests for r in trends.major_boroughs(cleaned, min_count=2).collect()}
+    assert majors == {"BRONX": 3}
+    report = {(r.scope, r.complaint_type) for r in trends.complaint_type_report(cleaned, 2).collect()}
+    assert report == {("ALL", "Noise"), ("BRONX", "Noise")}
