@@ -63,7 +63,7 @@ def stream_status_updates(spark: SparkSession, folder: str) -> DataFrame:
     base = output_path(spark, "status_stream", fresh=True)
     query = status_feed.start_upsert(
         status_feed.current_status(status_feed.read_feed(spark, _feed_source(folder), schema)),
-        f"{base}/table", f"{base}/checkpoint",
+        f"{base}/table", f"{base}/checkpoint", status_feed.STATUS_KEYS,
     )
     query.awaitTermination()
     return status_feed.status_table(spark, f"{base}/table")
@@ -75,7 +75,7 @@ def stream_hourly_closures(spark: SparkSession, folder: str) -> DataFrame:
     base = output_path(spark, "closure_stream", fresh=True)
     query = status_feed.start_upsert(
         status_feed.closures_by_hour_and_key(status_feed.read_feed(spark, _feed_source(folder), schema)),
-        f"{base}/table", f"{base}/checkpoint",
+        f"{base}/table", f"{base}/checkpoint", status_feed.CLOSURE_KEYS,
     )
     query.awaitTermination()
     return status_feed.hourly_closures(spark, f"{base}/table")

@@ -61,26 +61,32 @@ def closures_by_hour_and_key(feed: DataFrame, delay: str = DEDUP_DELAY) -> DataF
     )
 
 
-def _log_writer(log_path: str):
+def _log_writer(table_dir: str, keys: list[str], compact_every: int | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(log_path)
+            .partitionBy("batch_id").parquet(f"{table_dir}/log")
         )
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table_dir, keys)
     return write
 
 
-def start_upsert(aggregated: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True,
-                 name: str | None = None) -> StreamingQuery:
-    """Run an update-mode aggregation into the upsert table at ``table_dir``.
+def start_upsert(aggregated: DataFrame, table_dir: str, checkpoint: str, keys: list[str],
+                 available_now: bool = True, name: str | None = None,
+                 compact_every: int | None = 100) -> StreamingQuery:
+    """Run an update-mode aggregation, keyed by ``keys``, into the upsert table at ``table_dir``.
 
     Each micro-batch lands in its own ``batch_id`` partition of the table's
-    change log; a replayed batch overwrites its partition.
+    change log; a replayed batch overwrites its partition. After every
+    ``compact_every`` batches the log is folded into a snapshot, so reads
+    stay bounded by the batches since; a replayed batch rewrites the same
+    snapshot.
     """
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(_log_writer(f"{table_dir}/log"))
+        .foreachBatch(_log_writer(table_dir, keys, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     if name:
@@ -140,9 +146,13 @@ def compact(spark: SparkSession, table_dir: str, keys: list[str]) -> int | None:
     return upto
 
 
+STATUS_KEYS = ["unique_key"]
+CLOSURE_KEYS = ["hour_start", "unique_key"]
+
+
 def status_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current status per request from the upsert table."""
-    state = read_upsert_table(spark, table_dir, ["unique_key"])
+    state = read_upsert_table(spark, table_dir, STATUS_KEYS)
     return state.select(
         "unique_key", F.col("current.status").alias("status"), F.col("current.closed_date").alias("closed_date"),
         F.col("current.resolution_action_updated_date").alias("resolution_action_updated_date"),
@@ -152,7 +162,7 @@ def status_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def hourly_closures(spark: SparkSession, table_dir: str) -> DataFrame:
     """Closures and distinct closed requests per event hour, from the upsert table."""
-    state = read_upsert_table(spark, table_dir, ["hour_start", "unique_key"])
+    state = read_upsert_table(spark, table_dir, CLOSURE_KEYS)
     return state.groupBy("hour_start").agg(
         F.sum("closures").cast("bigint").alias("closures"), F.count(F.lit(1)).cast("bigint").alias("requests")
     )

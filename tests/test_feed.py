@@ -46,7 +46,9 @@ def test_stream_restart_neither_loses_nor_repeats(spark, small, scratch):
 
     def run():
         stream = status_feed.read_feed(spark, f"{source}/*/*.parquet", schema, max_files_per_trigger=1)
-        q = status_feed.start_upsert(status_feed.current_status(stream), table, checkpoint)
+        q = status_feed.start_upsert(
+            status_feed.current_status(stream), table, checkpoint, status_feed.STATUS_KEYS, compact_every=1
+        )
         q.awaitTermination()
 
     land(0)
@@ -54,14 +56,14 @@ def test_stream_restart_neither_loses_nor_repeats(spark, small, scratch):
     run()
     run()  # a restart with nothing new must not repeat counts
     before = sorted(map(tuple, status_feed.status_table(spark, table).collect()))
-    assert status_feed.compact(spark, table, ["unique_key"]) is not None
+    assert status_feed.compact(spark, table, status_feed.STATUS_KEYS) is not None
     assert sorted(map(tuple, status_feed.status_table(spark, table).collect())) == before
     land(2)
     land(3)
     run()
     result = status_feed.status_table(spark, table)
     assert_same_rows(result, small, feed_sql.STREAM_STATUS_UPDATES_SQL)
-    status_feed.compact(spark, table, ["unique_key"])
+    status_feed.compact(spark, table, status_feed.STATUS_KEYS)
     assert_same_rows(status_feed.status_table(spark, table), small, feed_sql.STREAM_STATUS_UPDATES_SQL)
 
 
