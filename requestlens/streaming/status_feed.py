@@ -3,7 +3,8 @@
 Messages arrive in delivery order (``received_at``); their event time is
 the action date they carry, which can be days older. Repeated deliveries
 are dropped with a watermark on arrival time, so the de-duplication state
-stays bounded. Aggregates run in update mode: every micro-batch emits the
+stays bounded, after a salted first pass that spreads a much-copied message
+over many tasks. Aggregates run in update mode: every micro-batch emits the
 current values of the keys it touched, and the sink appends them to a
 change log partitioned by batch id. A replayed batch overwrites its own
 partition, so a restart from the checkpoint neither loses nor repeats rows;
@@ -30,13 +31,24 @@ def read_feed(spark: SparkSession, source: str, schema, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def _deduplicated(feed: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+DEDUP_SALTS = 16
+
+
+def _deduplicated(feed: DataFrame, delay: str = DEDUP_DELAY, salts: int = DEDUP_SALTS) -> DataFrame:
+    """Drop repeated deliveries of a message (same update_id) arriving within ``delay``.
+
+    Copies of one message are identical rows, so they would all hash to one
+    task. A first pass de-duplicates on (update_id, random salt), spreading a
+    heavily copied message over ``salts`` tasks and leaving at most ``salts``
+    copies of it; the second pass on update_id alone keeps exactly one. The
+    salt values never affect the result, only how the copies are spread.
+    """
     arrival = dates.ntz_to_timestamp("received_at") if dict(feed.dtypes)["received_at"] == "timestamp_ntz" else F.col("received_at")
-    return (
-        feed.withColumn("__arrival", arrival)
-        .withWatermark("__arrival", delay)
-        .dropDuplicatesWithinWatermark(["update_id"])
-    )
+    watermarked = feed.withColumn("__arrival", arrival).withWatermark("__arrival", delay)
+    if salts > 1:
+        watermarked = watermarked.withColumn("__salt", (F.rand(17) * salts).cast("int"))
+        watermarked = watermarked.dropDuplicatesWithinWatermark(["update_id", "__salt"]).drop("__salt")
+    return watermarked.dropDuplicatesWithinWatermark(["update_id"])
 
 
 def current_status(feed: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:

@@ -117,3 +117,22 @@ def test_feed_latency_by_brute_force(spark, small):
         for q, got in ((0.5, r.p50_delay_hours), (0.9, r.p90_delay_hours)):
             lo, hi = np.searchsorted(v, got, "left") + 1, np.searchsorted(v, got, "right")
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_a_much_copied_message_counts_once(spark, scratch):
+    import datetime as dt
+
+    # Made-up feed: message 1 delivered 500 times, message 2 once, both about request "A".
+    at = dt.datetime(2019, 3, 4, 12, 0, 0)
+    rows = [(1, "A", "Open", None, None, "03/04/2019 09:00:00 AM", "s", at)] * 500
+    rows.append((2, "A", "Closed", "03/05/2019 10:00:00 AM", None, "03/05/2019 10:00:00 AM", "s", at))
+    schema = ("update_id bigint, unique_key string, status string, closed_date string, resolution_description string,"
+              " resolution_action_updated_date string, source string, received_at timestamp_ntz")
+    spark.createDataFrame(rows, schema).repartition(8).write.parquet(f"{scratch}/feed/part0")
+    stream = status_feed.read_feed(spark, f"{scratch}/feed/*/*.parquet", spark.read.parquet(f"{scratch}/feed/part0").schema)
+    q = status_feed.start_upsert(
+        status_feed.current_status(stream), f"{scratch}/table", f"{scratch}/ckpt", status_feed.STATUS_KEYS
+    )
+    q.awaitTermination()
+    (row,) = status_feed.status_table(spark, f"{scratch}/table").collect()
+    assert (row.unique_key, row.messages, row.update_id, row.status) == ("A", 2, 2, "Closed")
