@@ -89,3 +89,12 @@ def test_dense_counts_for_one_month(spark, small):
         "),\n listed AS", "), cleaned AS (SELECT * FROM cleaned0 WHERE creation_month = 3),\n listed AS", 1
     )
     assert_same_rows(clusters.dense_zip_type_counts(spark, small, month=3), small, sql)
+
+
+def test_grouped_series_mean_by_type(spark, small):
+    sql = f"""WITH cleaned AS ({cleaning_sql.CLEANED_REQUESTS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY complaint_type COLLATE C ASC NULLS FIRST) AS INTEGER) AS position,
+       complaint_type AS key, avg(time_to_resolve_in_hrs) AS value
+FROM cleaned GROUP BY complaint_type"""
+    df = trends.grouped_series(spark, small, x="complaint_type", measure="mean")
+    assert_same_rows(df, small, sql)
