@@ -1,0 +1,31 @@
+"""Connected components of a graph given as links, as repeated joins and groupings."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from requestlens.session import ensure_checkpoint_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it reaches, for every node of the links ``a``, ``b`` (longs).
+
+    Each round ties every node's larger neighbours to its smallest one, then
+    every node and its smaller neighbours to the smallest of these, until only
+    stars are left. A node's neighbours are never gathered, only their minimum.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    edges, last = edges.checkpoint(), None
+    while True:
+        mark = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))")).first()
+        if mark == last or not mark[0]:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        last = mark
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
+        edges = small.union(lowest.select("u", F.col("m").alias("v"))).distinct().checkpoint()
