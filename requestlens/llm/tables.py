@@ -28,3 +28,16 @@ def fold(key: Column | str, folds: int) -> Column:
     """The fold 0 to ``folds`` - 1 of a row: CRC-32 of the key's text, modulo ``folds`` (null: as empty text)."""
     column = F.col(key) if isinstance(key, str) else key
     return F.crc32(F.coalesce(column.cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, rows: int) -> DataFrame:
+    """``text`` and ``label`` of at most ``rows`` documents that ``labels`` marks 0 or 1 in ``column``.
+
+    The ids are picked by hash from the labels alone, so only their texts are
+    joined. An id labelled more than once counts as 1 if any label says so.
+    """
+    known = labels.where(F.col(column).isin(0, 1) & F.col("doc_id").isNotNull())
+    known = known.groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
+    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.join(F.broadcast(picked), "doc_id").select("text", "label").limit(rows)
