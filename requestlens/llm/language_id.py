@@ -171,7 +171,9 @@ def identify_languages(documents: DataFrame, folds: int = 4, held_out: int = 2)
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
-def keep_known_languages(documents: DataFrame, least_score: float = 0.4, folds: int = 4, held_out: int = 2) -> DataFrame:
-    """The documents whose language is told with at least ``least_score``, with all their columns."""
-    model = train(documents.where(fold("doc_id", folds) != held_out))
-    return documents.where(language("text", model)["score"] >= least_score)
+def keep_known_languages(documents: DataFrame, least_score: float = 0.4) -> DataFrame:
+    """The documents whose language is told with at least ``least_score``, with all their columns.
+
+    It learns from every document with a language; texts without a letter go.
+    """
+    return documents.where(language("text", train(documents))["score"] >= least_score)

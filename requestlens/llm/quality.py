@@ -201,7 +201,6 @@ def score_quality(documents: DataFrame, labels: DataFrame, folds: int = 5, thres
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def keep_good_documents(documents: DataFrame, labels: DataFrame, folds: int = 5, threshold: float = 0.3) -> DataFrame:
-    """The documents that score at least ``threshold``, with all their columns."""
-    model = train(documents, labels.where(fold("doc_id", folds) != 0))
-    return documents.where(quality("text", model) >= threshold)
+def keep_good_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The documents that score at least ``threshold``, with all their columns, learning from all labels."""
+    return documents.where(quality("text", train(documents, labels)) >= threshold)
