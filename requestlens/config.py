@@ -118,8 +118,6 @@ DEFAULT_ZIP_RANGES: tuple[tuple[str, int, int], ...] = (
     ("QUEENS", 11350, 11700),
 )
 
-# Upper bound on rows of a lookup table compiled into column expressions.
-MAX_LOOKUP_ROWS = 10_000
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ def zip_label(raw: Column | str) -> Column:
     null. Surrounding white space is ignored.
     """
     raw = F.col(raw) if isinstance(raw, str) else raw
-    text = F.trim(raw)
+    text = F.regexp_replace(raw, r"^\s+|\s+$", "")
     number = F.when(
         text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
         text.try_cast("double"),

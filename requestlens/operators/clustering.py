@@ -76,9 +76,12 @@ def assign_clusters(scaled: DataFrame, centres: Sequence[Sequence[float]]) -> Da
 
 
 def fit_kmeans(scaled: DataFrame, k: int, seed: int, max_iter: int = 300) -> KMeansModel:
-    """Fit Euclidean k-means, iterating until no centre moves (or ``max_iter``)."""
+    """Fit Euclidean k-means, iterating until no centre moves; fails if that takes ``max_iter`` rounds."""
     data = scaled.select(array_to_vector("features").alias("features"))
-    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(data)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(data)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means with k={k} still moves after {max_iter} rounds")
+    return model
 
 
 def centres_of(model: KMeansModel | None) -> list[list[float]]:

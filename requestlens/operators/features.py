@@ -5,11 +5,15 @@ request key, so they do not depend on partitioning and rows sharing a key
 stay together. Categorical columns are encoded by a Spark ML pipeline
 fitted on training rows only: indexed in ascending code-point order, with
 null and unseen values in an extra bucket that one-hot encoding drops, so
-they encode as all zeros.
+they encode as all zeros. Values are indexed with a leading '=', which lets
+empty text be a value like any other; a column without any value in the
+training rows has no slots.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -51,10 +55,18 @@ def one_hot_encode(cleaned: DataFrame, columns=DEFAULT_PARAMS.categorical_column
     )
 
 
-def encoder_pipeline(params: ModelParams = DEFAULT_PARAMS) -> Pipeline:
-    cats = list(params.categorical_columns)
+def with_marked_values(df: DataFrame, params: ModelParams = DEFAULT_PARAMS) -> DataFrame:
+    """Add each categorical column's values as the encoder reads them."""
+    return df.withColumns({f"{c}__value": F.concat(F.lit("="), F.col(c)) for c in params.categorical_columns})
+
+
+def encoder_pipeline(params: ModelParams = DEFAULT_PARAMS, columns: Sequence[str] | None = None) -> Pipeline:
+    """Index, encode and assemble ``columns``, by default all categorical ones."""
+    cats = list(params.categorical_columns if columns is None else columns)
+    if not cats:
+        return Pipeline(stages=[VectorAssembler(inputCols=list(params.calendar_columns), outputCol="features")])
     indexer = StringIndexer(
-        inputCols=cats, outputCols=[f"{c}__idx" for c in cats],
+        inputCols=[f"{c}__value" for c in cats], outputCols=[f"{c}__idx" for c in cats],
         stringOrderType="alphabetAsc", handleInvalid="keep",
     )
     encoder = OneHotEncoder(
@@ -68,21 +80,24 @@ def encoder_pipeline(params: ModelParams = DEFAULT_PARAMS) -> Pipeline:
 
 def fit_encoder(train_rows: DataFrame, params: ModelParams = DEFAULT_PARAMS) -> PipelineModel:
     """Learn the vocabulary of each categorical column from training rows."""
-    return encoder_pipeline(params).fit(train_rows)
+    cats = params.categorical_columns
+    counts = train_rows.agg(*[F.count(c).alias(c) for c in cats]).first()
+    return encoder_pipeline(params, [c for c in cats if counts[c]]).fit(with_marked_values(train_rows, params))
 
 
 def slot_names(encoder: PipelineModel, params: ModelParams = DEFAULT_PARAMS) -> list[str]:
     """Names of the feature slots: calendar parts, then 'column=value' per block."""
-    indexer = encoder.stages[0]
     names = list(params.calendar_columns)
-    for column, labels in zip(params.categorical_columns, indexer.labelsArray):
-        names.extend(f"{column}={v}" for v in labels)
+    if len(encoder.stages) > 1:
+        indexer = encoder.stages[0]
+        for column, labels in zip(indexer.getInputCols(), indexer.labelsArray):
+            names.extend(f"{column.removesuffix('__value')}{v}" for v in labels)
     return names
 
 
 def encode(df: DataFrame, encoder: PipelineModel) -> DataFrame:
     """Add the ``features`` vector and ``label`` to cleaned rows."""
-    return encoder.transform(df).withColumn("label", F.col("time_to_resolve_in_hrs").cast("double"))
+    return encoder.transform(with_marked_values(df)).withColumn("label", F.col("time_to_resolve_in_hrs").cast("double"))
 
 
 def training_vectors(split_rows: DataFrame, encoder: PipelineModel, params: ModelParams = DEFAULT_PARAMS) -> DataFrame:

@@ -28,15 +28,13 @@ DEFAULT_PARAMS = ModelParams()
 MODEL_NAMES = ("linear", "boosted_trees", "random_forest")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give iterative learners at least one partition per core.
+def spread(df: DataFrame, partitions: int = 16) -> DataFrame:
+    """Deal a training set by request key into a fixed number of ordered partitions.
 
-    A training set read from a few large files arrives in few partitions and
-    would keep most cores idle through every boosting round; it is spread
-    once before caching. A set already split finer is left as it is.
+    Forests draw their samples per partition, so the same layout on every
+    cluster gives the same models. Raise ``partitions`` with the data.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(partitions, "unique_key").sortWithinPartitions("unique_key")
 
 
 def linear_estimator(reg_param: float = 0.1, max_iter: int = 100) -> LinearRegression:
@@ -193,7 +191,7 @@ def regression_metrics(predictions: DataFrame, model: str) -> DataFrame:
     return stats.select(
         F.lit(model).alias("model"),
         F.sqrt(F.col("sse") / F.col("rows")).alias("rmse"),
-        (F.lit(1.0) - F.col("sse") / sst).alias("r2"),
+        (F.lit(1.0) - F.try_divide(F.col("sse"), sst)).alias("r2"),
         F.col("rows").cast("bigint").alias("rows"),
     )
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from requestlens.session import ensure_checkpoint_dir
 from requestlens.config import DATE_FORMATS
 from requestlens.functions.dates import epoch_seconds
 
@@ -78,8 +79,8 @@ def merge_status_updates(requests: DataFrame, updates: DataFrame, formats=DATE_F
 
 
 def unknown_key_messages(requests: DataFrame, updates: DataFrame) -> DataFrame:
-    """Feed messages naming keys the request table does not have."""
-    return updates.join(requests.select("unique_key"), "unique_key", "left_anti")
+    """Feed messages naming keys the request table does not have, each once."""
+    return updates.dropDuplicates(["update_id"]).join(requests.select("unique_key"), "unique_key", "left_anti")
 
 
 def open_request_backlog(raw: DataFrame, taxonomy, ranges, formats=DATE_FORMATS) -> DataFrame:
@@ -89,7 +90,8 @@ def open_request_backlog(raw: DataFrame, taxonomy, ranges, formats=DATE_FORMATS)
     picks it), with borough upper-cased and filled from its ZIP as cleaning
     does. It is open at the end of a month when it was created before the
     month ended and was not closed by then; a request without a closing date
-    stays open through the month of the export's latest creation, and one
+    stays open through the month of the export's latest creation, the last one
+    reported, and one
     whose creation or closing date is present but unreadable is left out.
     Each request is expanded over the months it stays open, a
     number bounded by the export's month span, and counted in one aggregation.
@@ -120,12 +122,14 @@ def open_request_backlog(raw: DataFrame, taxonomy, ranges, formats=DATE_FORMATS)
         (month_index(closed) - 1).alias("__closed_before"),
         _non_empty("closed_date").alias("__has_closing"),
     ).where(F.col("__from").isNotNull() & (~F.col("__has_closing") | F.col("__closed_before").isNotNull()))
+    ensure_checkpoint_dir(timed.sparkSession)
+    timed = timed.checkpoint()  # read twice: for the last month, and to count
     last = timed.agg(F.max("__from")).first()[0]
     if last is None:
         return timed.sparkSession.createDataFrame(
             [], "month_end date, borough string, complaint_type string, open_requests bigint"
         )
-    until = F.coalesce(F.col("__closed_before"), F.lit(last))
+    until = F.least(F.col("__closed_before"), F.lit(last))  # the last month where there is no closing
     months = timed.where(until >= F.col("__from")).select(
         "borough", "complaint_type", F.explode(F.sequence(F.col("__from"), until)).alias("__m")
     )
@@ -162,3 +166,25 @@ def feed_latency_report(updates: DataFrame, formats=DATE_FORMATS, accuracy: int
         F.col("__q")[0].alias("p50_delay_hours"), F.col("__q")[1].alias("p90_delay_hours"),
         "max_delay_hours", "late_share",
     )
+
+
+def agency_closure_rate(raw: DataFrame, formats=DATE_FORMATS, within_seconds: int = 7 * 24 * 3600) -> DataFrame:
+    """Per agency and month of creation, the share of requests closed within a week.
+
+    Snapshots of a request are first folded into one row per agency, month and
+    key, which counts as closed in time if any of them is. Open requests count
+    in the total; rows whose creation date cannot be read are left out.
+    """
+    from requestlens.functions import dates
+
+    created, closed = epoch_seconds("created_date", formats), epoch_seconds("closed_date", formats)
+    month = F.make_date(dates.year_of("__created"), dates.month_of("__created"), F.lit(1))
+    timed = raw.select("agency", "unique_key", created.alias("__created"), (closed - created).alias("__took"))
+    in_time = F.coalesce((F.col("__took") > 0) & (F.col("__took") <= within_seconds), F.lit(False))
+    requests = timed.where(F.col("__created").isNotNull()).groupBy("agency", month.alias("month"), "unique_key").agg(
+        F.max(in_time.cast("int")).alias("in_time")
+    )
+    counts = requests.groupBy("agency", "month").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("in_time").alias("closed_within_week")
+    )
+    return counts.withColumn("closure_rate", F.col("closed_within_week") / F.col("requests"))

@@ -16,7 +16,7 @@ from requestlens.plans import inputs
 from requestlens.session import output_path
 from requestlens.sources import tables
 from requestlens.sources.lookups import Taxonomy, ZipRanges
-from requestlens.sources.raw import read_raw_requests, text_schema
+from requestlens.sources.raw import read_raw_requests
 
 
 @dataclass(frozen=True)
@@ -51,17 +51,20 @@ def run_cleaning(
     kept = cleaning.drop_columns(raw, rules.unused_columns)
     columns = kept.columns
     observation = Observation("raw_profile")
-    observed = kept.observe(
-        observation,
+    profile = [
         F.count(F.lit(1)).alias("__total"),
         *[F.count_if(F.col(c).isNull() | (F.col(c) == "")).alias(c) for c in columns],
-    )
+    ]
+    observed = kept.observe(observation, *profile)
     cleaned = cleaning.clean_requests(observed, taxonomy, ranges, rules)
     if fmt == "parquet":
         tables.write_cleaned_table(cleaned, out_path, mode, fmt)
+        # Spark drops the observation from a plan it finds to be empty.
+        empty = tables.read_partitioned_cleaned(spark, out_path).isEmpty()
     else:
         tables.write_table(cleaned, out_path, mode, fmt)
-    metrics = observation.get
+        empty = False
+    metrics = kept.agg(*profile).first().asDict() if empty else observation.get
     total = int(metrics.get("__total", 0))
     sparse = [
         c for c in columns
@@ -179,9 +182,7 @@ def text_round_trip_casts(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned rows written as text, read back as text and cast to numbers."""
     path = output_path(spark, "cleaned_text", fresh=True)
     tables.write_table(inputs.cleaned_requests(spark, folder), path, "error", "csv")
-    header = spark.read.option("header", True).csv(path).columns
-    text = spark.read.schema(text_schema(header)).options(**tables.CSV_TEXT_OPTIONS).csv(path)
-    return cleaning.cast_columns(text).select(
+    return cleaning.cast_columns(tables.read_text_table(spark, path)).select(
         "unique_key", "creation_timestamp", "closing_timestamp", "time_to_resolve_in_hrs",
         "creation_month", "creation_day", "creation_hour",
         "closing_month", "closing_day", "closing_hour", "latitude", "longitude",
@@ -283,7 +284,7 @@ def quarantine_rejected_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
     path = output_path(spark, "quarantine", fresh=True)
     tables.write_table(rejected, path, "error", "parquet", ("reason",))
-    return spark.read.parquet(path).select(
+    return spark.read.schema(rejected.schema).parquet(path).select(
         "unique_key", "reason", "created_date", "closed_date", "complaint_type", "incident_zip"
     )
 

@@ -103,7 +103,7 @@ def cluster_members(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write, replacing any earlier one, and return one record per cluster."""
     report = clustering.cluster_report(assign_clusters(spark, folder))
-    path = output_path(spark, "reports", "cluster_report", fresh=True)
+    path = output_path(spark, "reports", "cluster_report")
     tables.write_table(report, path, "overwrite")
     return spark.read.parquet(path)
 

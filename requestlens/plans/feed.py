@@ -26,6 +26,11 @@ def open_request_backlog(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def agency_closure_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agency and month, the share of requests closed within a week of their creation."""
+    return versions.agency_closure_rate(inputs.raw_requests(spark, folder))
+
+
 def feed_latency_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per sending system, how late status messages arrive after their action."""
     return versions.feed_latency_report(inputs.status_updates(spark, folder))
@@ -53,8 +58,8 @@ def upsert_status_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feed_source(folder: str) -> str:
-    # A glob keeps the file source happy with a single-file table.
-    return inputs.table_path(folder, "request_updates").replace(".parquet", "*.parquet")
+    # The file source wants a folder or a glob; this one matches the table alone.
+    return inputs.table_path(folder, "{request_updates}")
 
 
 def stream_status_updates(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,8 +92,20 @@ usable AS (SELECT * FROM timed WHERE m_from IS NOT NULL AND (NOT has_closing OR
 bounds AS (SELECT max(m_from) AS last FROM usable),
 months AS (
   SELECT u.borough, u.complaint_type, g.m
-  FROM usable u, bounds b, generate_series(u.m_from, coalesce(u.m_before, b.last)) AS g(m)
+  FROM usable u, bounds b, generate_series(u.m_from, least(coalesce(u.m_before, b.last), b.last)) AS g(m)
   WHERE coalesce(u.m_before, b.last) >= u.m_from)
 SELECT last_day(make_date(CAST(m // 12 AS INTEGER), CAST(m % 12 + 1 AS INTEGER), 1)) AS month_end,
        borough, complaint_type, count(*) AS open_requests
 FROM months GROUP BY 1, 2, 3"""
+
+AGENCY_CLOSURE_RATE_SQL = f"""
+WITH timed AS (
+  SELECT agency, unique_key, {_PARSED.format(c='created_date')} AS created, {_PARSED.format(c='closed_date')} AS closed
+  FROM service_requests),
+requests AS (
+  SELECT agency, CAST(date_trunc('month', created) AS DATE) AS month, unique_key,
+    coalesce(bool_or(closed > created AND closed <= created + INTERVAL 7 DAY), false) AS in_time
+  FROM timed WHERE created IS NOT NULL GROUP BY 1, 2, 3)
+SELECT agency, month, count(*) AS requests, count_if(in_time) AS closed_within_week,
+  count_if(in_time) / count(*) AS closure_rate
+FROM requests GROUP BY 1, 2"""

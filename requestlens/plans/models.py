@@ -32,7 +32,7 @@ from requestlens.sources import tables
 
 DEFAULT_PARAMS = ModelParams()
 # Bumped whenever the layout of a run folder changes, so older runs are never reused.
-RUN_FORMAT = "run-format-2"
+RUN_FORMAT = "run-format-3"
 MODEL_INPUT_COLUMNS = (
     "unique_key", "creation_month", "creation_day", "creation_hour", "agency", "borough",
     "complaint_type", "open_data_channel_type", "time_to_resolve_in_hrs", "bucket", "split", "fold",
@@ -72,9 +72,14 @@ class ModelRun:
 
 
 def run_fingerprint(spark: SparkSession, folder: str, params: ModelParams) -> str:
-    """A stable id for a run over a folder's export with given parameters."""
-    files = sorted(spark.read.parquet(inputs.table_path(folder, "service_requests")).inputFiles())
-    text = "|".join([__version__, RUN_FORMAT, folder.rstrip("/"), *files, repr(params)])
+    """An id for a run over a folder's tables as they are now: it changes with any file's path, size or time."""
+    states = []
+    for name in ("service_requests", "complaint_types", "zip_ranges"):
+        files = spark.read.parquet(inputs.table_path(folder, name)).select(
+            F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+        )
+        states.append(str(files.distinct().agg(F.count(F.lit(1)), F.expr("bit_xor(file)")).first()))
+    text = "|".join([__version__, RUN_FORMAT, folder.rstrip("/"), *states, repr(params)])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -407,7 +412,7 @@ def score_open_requests(spark: SparkSession, folder: str) -> DataFrame:
     encoder = PipelineModel.load(f"{run.run_dir}/encoder")
     model = LinearRegressionModel.load(f"{run.run_dir}/models/linear/best")
     pending = open_requests(inputs.raw_requests(spark, folder), inputs.taxonomy(spark, folder), inputs.zip_ranges(spark, folder))
-    scored = model.transform(encoder.transform(pending))
+    scored = model.transform(encoder.transform(features.with_marked_values(pending)))
     out = scored.select(
         "unique_key", "creation_timestamp", F.col("prediction").alias("predicted_hours"),
         (F.col("creation_timestamp") + F.round(F.col("prediction") * 3600)).cast("bigint").alias("expected_close_timestamp"),

@@ -1,7 +1,7 @@
 """Small lookup tables compiled into column expressions.
 
-The complaint-type taxonomy and the ZIP ranges are bounded lookup
-tables. They are read once, size-checked, validated, and turned into CASE
+The complaint-type taxonomy and the ZIP ranges describe a city's services and
+do not grow with its requests. They are read once, validated, and turned into CASE
 expressions so the request table is filtered and tagged in a single scan,
 with the type filter pushed into the file reader.
 """
@@ -14,15 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from requestlens.config import DEFAULT_TAXONOMY, DEFAULT_ZIP_RANGES, MAX_LOOKUP_ROWS
-
-
-def bounded_collect(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS, what: str = "lookup table"):
-    """Collect a lookup table, failing if it holds more than ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to inline it")
-    return rows
+from requestlens.config import DEFAULT_TAXONOMY, DEFAULT_ZIP_RANGES
 
 
 @dataclass(frozen=True)
@@ -54,12 +46,8 @@ class Taxonomy:
     @staticmethod
     def from_table(complaint_types: DataFrame) -> "Taxonomy":
         """Listed types are rows whose issue_category is not null."""
-        rows = bounded_collect(
-            complaint_types.where(F.col("issue_category").isNotNull()).select(
-                "complaint_type", "issue_category"
-            ),
-            what="complaint type table",
-        )
+        listed = complaint_types.where(F.col("issue_category").isNotNull())
+        rows = listed.select("complaint_type", "issue_category").distinct().collect()
         return Taxonomy.from_pairs((r[0], r[1]) for r in rows)
 
     @property
@@ -104,9 +92,7 @@ class ZipRanges:
 
     @staticmethod
     def from_table(zip_ranges: DataFrame) -> "ZipRanges":
-        rows = bounded_collect(
-            zip_ranges.select("borough", "zip_low", "zip_high"), what="ZIP range table"
-        )
+        rows = zip_ranges.select("borough", "zip_low", "zip_high").collect()
         return ZipRanges(tuple((r[0], int(r[1]), int(r[2])) for r in rows))
 
     def borough(self, zip_number: Column) -> Column:

@@ -12,12 +12,15 @@ from requestlens.functions.zips import zip_label
 from requestlens.operators.cleaning import cast_columns
 from requestlens.sources.raw import MissingColumnsError, text_schema
 
-# CSV text is kept exactly: quotes escaped by doubling, no trimming on either side.
+# CSV text is kept exactly: quotes escaped by doubling, no trimming on either side,
+# and \\N for null, so that empty text stays empty. Text that reads like the null
+# marker gets one more backslash when written and loses it when read.
 CSV_TEXT_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "nullValue": "\\N",
 }
 
 WRITE_MODES = ("overwrite", "append", "error", "errorifexists", "ignore")
@@ -36,8 +39,13 @@ def write_table(
     fmt: str = "parquet",
     partition_by: tuple[str, ...] = (),
 ) -> str:
-    """Write a table with an explicit mode; CSV gets a header. No coalescing:
-    every task writes its own files."""
+    """Write a table with an explicit mode; CSV gets a header. Partitioned
+    tables are rebalanced first, so that each partition gets few files and large ones several."""
+    if fmt == "csv":
+        texts = [c for c, kind in df.dtypes if kind == "string"]
+        df = df.withColumns({c: F.when(F.col(c).rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in texts})
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(_check_mode(mode)).format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_TEXT_OPTIONS)
@@ -59,7 +67,15 @@ def write_cleaned_table(df: DataFrame, path: str, mode: str = "error", fmt: str
 
 def read_partitioned_cleaned(spark: SparkSession, path: str) -> DataFrame:
     """Read a cleaned table written by :func:`write_cleaned_table` (Parquet)."""
-    return spark.read.parquet(path)
+    schema = ", ".join(f"{c} {t}" for c, t in (*CLEANED_SCHEMA, ("creation_year", "int")))
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_text_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV table written by :func:`write_table`, every column as text."""
+    header = spark.read.option("header", True).csv(path).columns
+    df = spark.read.schema(text_schema(header)).options(**CSV_TEXT_OPTIONS).option("multiLine", True).csv(path)
+    return df.select(*[F.when(F.col(c).rlike(r"^\\\\+N$"), F.substring(c, 2, 1 << 30)).otherwise(F.col(c)).alias(c) for c in header])
 
 
 def load_cleaned_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -70,10 +86,7 @@ def load_cleaned_requests(spark: SparkSession, path: str, fmt: str = "parquet")
     five-digit text and leading zeros survive. All 25 columns must be there.
     """
     if fmt == "csv":
-        header = spark.read.option("header", True).csv(path).columns
-        df = (
-            spark.read.schema(text_schema(header)).options(**CSV_TEXT_OPTIONS).option("multiLine", True).csv(path)
-        )
+        df = read_text_table(spark, path)
     else:
         df = spark.read.format(fmt).load(path)
     missing = [c for c in CLEANED_COLUMNS if c not in df.columns]

@@ -2,9 +2,9 @@
 
 Messages arrive in delivery order (``received_at``); their event time is
 the action date they carry, which can be days older. Repeated deliveries
-are dropped with a watermark on arrival time, so the de-duplication state
-stays bounded, after a salted first pass that spreads a much-copied message
-over many tasks. Aggregates run in update mode: every micro-batch emits the
+are dropped however late they arrive, after a salted first pass that spreads a
+much-copied message over many tasks; the state therefore grows with the
+messages and wants a disk-backed state store. Aggregates run in update mode: every micro-batch emits the
 current values of the keys it touched, and the sink appends them to a
 change log partitioned by batch id. A replayed batch overwrites its own
 partition, so a restart from the checkpoint neither loses nor repeats rows;
@@ -20,8 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from requestlens.functions import dates
 
-DEDUP_DELAY = "7 days"
-
 
 def read_feed(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a stream of Parquet files under ``source`` (a folder or glob)."""
@@ -34,8 +32,8 @@ def read_feed(spark: SparkSession, source: str, schema, max_files_per_trigger: i
 DEDUP_SALTS = 16
 
 
-def _deduplicated(feed: DataFrame, delay: str = DEDUP_DELAY, salts: int = DEDUP_SALTS) -> DataFrame:
-    """Drop repeated deliveries of a message (same update_id) arriving within ``delay``.
+def _deduplicated(feed: DataFrame, salts: int = DEDUP_SALTS) -> DataFrame:
+    """Drop repeated deliveries of a message (same update_id), whenever they arrive.
 
     Copies of one message are identical rows, so they would all hash to one
     task. A first pass de-duplicates on (update_id, random salt), spreading a
@@ -43,30 +41,28 @@ def _deduplicated(feed: DataFrame, delay: str = DEDUP_DELAY, salts: int = DEDUP_
     copies of it; the second pass on update_id alone keeps exactly one. The
     salt values never affect the result, only how the copies are spread.
     """
-    arrival = dates.ntz_to_timestamp("received_at") if dict(feed.dtypes)["received_at"] == "timestamp_ntz" else F.col("received_at")
-    watermarked = feed.withColumn("__arrival", arrival).withWatermark("__arrival", delay)
     if salts > 1:
-        watermarked = watermarked.withColumn("__salt", (F.rand(17) * salts).cast("int"))
-        watermarked = watermarked.dropDuplicatesWithinWatermark(["update_id", "__salt"]).drop("__salt")
-    return watermarked.dropDuplicatesWithinWatermark(["update_id"])
+        feed = feed.withColumn("__salt", (F.rand(17) * salts).cast("int"))
+        feed = feed.dropDuplicates(["update_id", "__salt"]).drop("__salt")
+    return feed.dropDuplicates(["update_id"])
 
 
-def current_status(feed: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def current_status(feed: DataFrame) -> DataFrame:
     """Per key, the message with the latest event time (ties to the larger id) and the message count."""
     event = dates.epoch_seconds("resolution_action_updated_date")
     latest = F.max(F.struct(
         event.alias("event"), F.col("update_id"), F.col("status"), F.col("closed_date"),
         F.col("resolution_action_updated_date"),
     ))
-    return _deduplicated(feed, delay).groupBy("unique_key").agg(
+    return _deduplicated(feed).groupBy("unique_key").agg(
         latest.alias("current"), F.count(F.lit(1)).cast("bigint").alias("messages")
     )
 
 
-def closures_by_hour_and_key(feed: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def closures_by_hour_and_key(feed: DataFrame) -> DataFrame:
     """Closing messages per (event hour, request); unparseable action dates are left out."""
     event = dates.epoch_seconds("resolution_action_updated_date")
-    closing = _deduplicated(feed, delay).where(F.lower(F.trim(F.col("status"))) == "closed")
+    closing = _deduplicated(feed).where(F.lower(F.regexp_replace("status", r"^\s+|\s+$", "")) == "closed")
     closing = closing.withColumn("__event", event).where(F.col("__event").isNotNull())
     return closing.groupBy(dates.hour_start("__event").alias("hour_start"), "unique_key").agg(
         F.count(F.lit(1)).cast("bigint").alias("closures")
