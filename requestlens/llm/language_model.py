@@ -21,7 +21,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from requestlens.llm.tables import fold, stored
@@ -63,6 +63,25 @@ def count_words(documents: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def commonest(counts: DataFrame, rows: int) -> list[Row]:
+    """The end and the commonest words, at most ``rows`` others, the commonest first.
+
+    A histogram of the counts gives the least count to take, so that only the
+    words taken reach the driver. Words of one class of near-equal counts are
+    taken together or not at all.
+    """
+    step = F.floor(F.log2("n") * 16)
+    classes = counts.where(F.col("word") != END).groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words"))
+    taken, least = 0, float("inf")
+    for row in sorted(classes.collect(), reverse=True):
+        taken += row.words
+        if taken > rows:
+            break
+        least = row.step
+    found = counts.where((F.col("word") == END) | (step >= F.lit(least))).collect()
+    return sorted(found, key=lambda r: (bytes(r.word) != END, -r.n, bytes(r.word)))
+
+
 @dataclass
 class LogBilinear:
     """``vectors`` of units in contexts, ``positions`` that scale them, ``targets`` and ``bias`` of predicted units."""
@@ -164,7 +183,7 @@ def score_documents(
     training = documents.where(learn)
     counts = stored(count_words(training), "word_counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(common_words).collect()
+    common = commonest(counts, common_words)
     names, numbers = [bytes(r.word) for r in common] or [END], np.array([r.n for r in common] or [0], float)
     own = names[:OWN_UNITS]
     form = F.crc32(F.substring("word", -2, 2)) % FORMS
