@@ -166,6 +166,19 @@ def _numeric_coordinates(df: DataFrame) -> DataFrame:
     )
 
 
+def complete_listed_requests(
+    raw: DataFrame, taxonomy: Taxonomy, ranges: ZipRanges, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Complete rows of listed types, categorized and with their areas filled in; dates are still text."""
+    require_columns(raw, CLEANING_SOURCE_COLUMNS, "raw export")
+    df = raw.select(*CLEANING_SOURCE_COLUMNS)
+    df = categorize_requests(df, taxonomy)
+    df = uppercase_columns(df, rules.uppercase_columns)
+    df = normalize_zip_column(df)
+    df = impute_area_from_zip(df, ranges)
+    return drop_incomplete(df)
+
+
 def clean_requests(
     raw: DataFrame,
     taxonomy: Taxonomy,
@@ -176,13 +189,7 @@ def clean_requests(
 
     Repeated rows and keys all survive: nothing is de-duplicated here.
     """
-    require_columns(raw, CLEANING_SOURCE_COLUMNS, "raw export")
-    df = raw.select(*CLEANING_SOURCE_COLUMNS)
-    df = categorize_requests(df, taxonomy)
-    df = uppercase_columns(df, rules.uppercase_columns)
-    df = normalize_zip_column(df)
-    df = impute_area_from_zip(df, ranges)
-    df = drop_incomplete(df)
+    df = complete_listed_requests(raw, taxonomy, ranges, rules)
     df = add_timestamps(df, rules.date_formats, rules.ignore_meridiem)
     df = add_resolution_hours(df)
     df = keep_positive_duration(df)

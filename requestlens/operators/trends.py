@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestlens.functions import dates
+from requestlens.operators.cleaning import add_timestamps
 from requestlens.operators.ordering import number_rows
 from requestlens.session import ensure_checkpoint_dir
 
@@ -288,3 +289,34 @@ def monthly_resolution_trend(cleaned: DataFrame) -> DataFrame:
         "issue_category", "creation_year", "creation_month", "requests", "mean_hours",
         (F.col("mean_hours") - F.col("prev_mean_hours")).alias("mean_hours_change"),
     )
+
+
+def daily_surges(cleaned: DataFrame, window_days: int = 28) -> DataFrame:
+    """Requests per issue category and calendar day, against the mean of the days before.
+
+    ``usual_requests`` counts days without requests as zero and is null until
+    ``window_days`` days have passed since the first request of any category.
+    The windows run over the daily counts, at most one row per category and day.
+    """
+    days = cleaned.groupBy("issue_category", dates.civil_date("creation_timestamp").alias("day")).agg(_count().alias("requests"))
+    number = F.unix_date("day")
+    before = Window.partitionBy("issue_category").orderBy(number).rangeBetween(-window_days, -1)
+    first = F.min(number).over(Window.partitionBy(F.lit(0)))
+    usual = F.coalesce(F.sum("requests").over(before), F.lit(0)) / F.lit(float(window_days))
+    found = days.withColumn("usual_requests", F.when(number - first >= window_days, usual))
+    return found.withColumn("surge_ratio", F.try_divide(F.col("requests").cast("double"), F.col("usual_requests")))
+
+
+def meridiem_effect(complete: DataFrame) -> DataFrame:
+    """Requests and mean hours per complaint type, with dates read fully and without their AM/PM marker.
+
+    Takes complete rows whose dates are still text; both readings come from one pass.
+    """
+    timed = add_timestamps(complete, ignore_meridiem=True)
+    full = (F.col("closing_clock") - F.col("creation_clock")) / F.lit(3600.0)
+    unmarked = (F.col("closing_timestamp") - F.col("creation_timestamp")) / F.lit(3600.0)
+    hours = timed.select("complaint_type", F.when(full > 0, full).alias("full"), F.when(unmarked > 0, unmarked).alias("unmarked"))
+    return hours.where("full is not null or unmarked is not null").groupBy("complaint_type").agg(
+        F.count("full").alias("requests"), F.avg("full").alias("mean_hours"),
+        F.count("unmarked").alias("unmarked_requests"), F.avg("unmarked").alias("unmarked_mean_hours"),
+    )

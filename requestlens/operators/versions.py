@@ -39,6 +39,21 @@ def latest_request_versions(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
     return best.select(*["unique_key"] + [F.col("__v")[c].alias(c) for c in VERSION_COLUMNS[1:]], "versions")
 
 
+def newest_snapshots(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
+    """``unique_key`` and its newest row as ``snapshot``, a struct that compares by age.
+
+    The order is that of latest_request_versions; the remaining columns, in
+    table order, decide between rows that it leaves equal.
+    """
+    first = ("status", "closed_date", "created_date")
+    snapshot = F.struct(
+        epoch_seconds("resolution_action_updated_date", formats).alias("__event"),
+        _non_empty("closed_date").alias("__has_closed"),
+        *first, *[c for c in raw.columns if c not in (*first, "unique_key")],
+    )
+    return raw.groupBy("unique_key").agg(F.max(snapshot).alias("snapshot"))
+
+
 def winning_messages(updates: DataFrame, formats=DATE_FORMATS) -> DataFrame:
     """Per key, the feed message with the latest event time, ties to the larger update_id.
 

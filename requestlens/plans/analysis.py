@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from requestlens.config import CLEANED_COLUMNS, ClusteringParams, ModelParams
+from requestlens.config import CLEANED_COLUMNS, CleaningRules, ClusteringParams, ModelParams
 from requestlens.operators import trends
 from requestlens.plans import clusters, inputs, models
 from requestlens.plans.cleaning import run_cleaning
@@ -38,19 +38,35 @@ def run_full_analysis(
     min_count: int = trends.MAJOR_BOROUGH_MIN,
     clustering_params: ClusteringParams = ClusteringParams(),
     model_params: ModelParams = ModelParams(),
+    rules: CleaningRules = CleaningRules(),
 ) -> DataFrame:
-    """Run (or resume) every analysis stage; return a manifest of what each wrote."""
-    manifest = []
+    """Clean a raw export, then run (or resume) every analysis stage; return a manifest of what each wrote."""
     ledger = RunLedger(spark, run_dir)
-    done = ledger.done()
-    cleaned_path = f"{run_dir}/cleaned"
-    if "cleaned" in done:
-        manifest.append(("cleaned", cleaned_path, "reused"))
-    else:
-        run_cleaning(spark, raw, taxonomy, ranges, cleaned_path, mode="overwrite")
+    status = "reused" if "cleaned" in ledger.done() else "written"
+    if status == "written":
+        run_cleaning(spark, raw, taxonomy, ranges, f"{run_dir}/cleaned", mode="overwrite", rules=rules)
         ledger.mark("cleaned")
-        manifest.append(("cleaned", cleaned_path, "written"))
-    cleaned = spark.read.parquet(cleaned_path).select(*CLEANED_COLUMNS)
+    return analyze_cleaned(
+        spark, taxonomy, run_dir, run_id, report_path, min_count, clustering_params, model_params, status
+    )
+
+
+def analyze_cleaned(
+    spark: SparkSession,
+    taxonomy: Taxonomy,
+    run_dir: str,
+    run_id: str,
+    report_path: str,
+    min_count: int = trends.MAJOR_BOROUGH_MIN,
+    clustering_params: ClusteringParams = ClusteringParams(),
+    model_params: ModelParams = ModelParams(),
+    cleaned_status: str = "reused",
+) -> DataFrame:
+    """Every stage after cleaning, over the cleaned table that the run folder holds."""
+    ledger = RunLedger(spark, run_dir)
+    done = ledger.done()
+    manifest = [("cleaned", f"{run_dir}/cleaned", cleaned_status)]
+    cleaned = tables.read_partitioned_cleaned(spark, f"{run_dir}/cleaned").select(*CLEANED_COLUMNS)
 
     for name, build in REPORTS.items():
         path = f"{run_dir}/reports/{name}"
@@ -81,12 +97,12 @@ def run_full_analysis(
     return spark.createDataFrame(rows, "table string, path string, status string, rows bigint")
 
 
-def full_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def full_analysis(spark: SparkSession, folder: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Run the whole analysis of a folder's export in a fresh run folder."""
     run_dir = output_path(spark, "analysis", fresh=True)
     return run_full_analysis(
         spark, inputs.raw_requests(spark, folder), inputs.taxonomy(spark, folder), inputs.zip_ranges(spark, folder),
-        run_dir, run_dir.rsplit("/", 1)[-1], output_path(spark, "analysis_model_report"),
+        run_dir, run_dir.rsplit("/", 1)[-1], output_path(spark, "analysis_model_report"), rules=rules,
     )
 
 

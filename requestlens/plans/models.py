@@ -420,3 +420,34 @@ def score_open_requests(spark: SparkSession, folder: str) -> DataFrame:
     path = output_path(spark, "open_request_scores", fresh=True)
     tables.write_table(out, path, "error")
     return spark.read.parquet(path)
+
+
+def next_year_backtest(
+    spark: SparkSession, folder: str, train_year: int = 2018, test_year: int = 2019, reg_param: float = 0.1
+) -> DataFrame:
+    """How well a ridge model of one year's requests predicts the next year's, per month.
+
+    ``baseline_rmse`` is the error of always answering the first year's mean.
+    Without requests in the first year, nothing is predicted and the errors are null.
+    """
+    years = tables.with_creation_year(inputs.cleaned_requests(spark, folder))
+    columns = [c for c in MODEL_INPUT_COLUMNS if c in years.columns]
+    rows = years.where(F.col("creation_year").isin(train_year, test_year)).select(*columns, "creation_year")
+    path = output_path(spark, "backtest_input", fresh=True)
+    tables.write_table(rows, path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    train, test = rows.where(F.col("creation_year") == train_year), rows.where(F.col("creation_year") == test_year)
+    mean = train.agg(F.avg("time_to_resolve_in_hrs")).first()[0]
+    if mean is None:
+        scored = test.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        encoder = features.fit_encoder(train)
+        scored = regression.linear_estimator(reg_param).fit(features.encode(train, encoder)).transform(features.encode(test, encoder))
+    hours = F.col("time_to_resolve_in_hrs")
+    return scored.groupBy("creation_month").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.avg(hours).alias("mean_hours"),
+        F.avg("prediction").alias("mean_predicted_hours"),
+        F.sqrt(F.avg((F.col("prediction") - hours) ** 2)).alias("rmse"),
+        F.sqrt(F.avg((F.lit(mean).cast("double") - hours) ** 2)).alias("baseline_rmse"),
+    )

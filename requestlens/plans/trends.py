@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestlens.functions import dates
-from requestlens.operators import trends
+from requestlens.operators import cleaning, trends
 from requestlens.plans import inputs
 from requestlens.session import output_path
 from requestlens.sources import tables
@@ -132,3 +132,16 @@ def resolution_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_resolution_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and mean hours per category and calendar month, with the change from the month before."""
     return trends.monthly_resolution_trend(inputs.cleaned_requests(spark, folder))
+
+
+def daily_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's requests per issue category against the four weeks before it."""
+    return trends.daily_surges(inputs.cleaned_requests(spark, folder))
+
+
+def meridiem_effect_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How counts and mean hours change when dates are read without AM/PM."""
+    complete = cleaning.complete_listed_requests(
+        inputs.raw_requests(spark, folder), inputs.taxonomy(spark, folder), inputs.zip_ranges(spark, folder)
+    )
+    return trends.meridiem_effect(complete)

@@ -58,9 +58,9 @@ def read_raw_requests(
         raise MissingColumnsError(f"export lacks required columns: {', '.join(missing)}")
     if fmt == "csv":
         df = (
-            spark.read.schema(text_schema(canonical))
+            spark.read.schema(text_schema(names))
             .option("header", True)
-            .option("enforceSchema", True)
+            .option("enforceSchema", False)  # files whose columns come in another order fail, not mix
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
@@ -69,7 +69,7 @@ def read_raw_requests(
         )
     else:
         df = spark.read.schema(text_schema(names)).format(fmt).load(path)
-        df = df.toDF(*canonical)
+    df = df.toDF(*canonical)
     present = set(canonical)
     return df.select(
         *[

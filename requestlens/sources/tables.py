@@ -89,6 +89,11 @@ def load_cleaned_requests(spark: SparkSession, path: str, fmt: str = "parquet")
         df = read_text_table(spark, path)
     else:
         df = spark.read.format(fmt).load(path)
+    return restore_types(df)
+
+
+def restore_types(df: DataFrame) -> DataFrame:
+    """The 25 columns of a cleaned table with their types, whether they come as text or typed."""
     missing = [c for c in CLEANED_COLUMNS if c not in df.columns]
     if missing:
         raise MissingColumnsError(f"cleaned table lacks columns: {', '.join(missing)}")
