@@ -211,6 +211,11 @@ def model_run(spark: SparkSession, folder: str) -> ModelRun:
     return train_resolution_models(spark, inputs.cleaned_requests(spark, folder), run_dir, run_id, _report_path(spark))
 
 
+def tuned_run(spark: SparkSession, folder: str, *kinds: str) -> ModelRun:
+    """The folder's modelling run with only these kinds tuned; a finished run's models are reused."""
+    return tune(prepared_run(spark, folder), kinds)
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -281,7 +286,7 @@ def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Mean 3-fold RMSE of each linear grid point and the chosen one."""
-    run = model_run(spark, folder)
+    run = tuned_run(spark, folder, "linear")
     table = run.tuned["linear"].grid_table(spark)
     return table.select(
         F.col("regParam").alias("reg_param"), F.col("maxIter").cast("int").alias("max_iter"), "mean_rmse", "chosen"
@@ -295,7 +300,7 @@ def resolution_time_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted hours of the held-out requests from the tuned linear model."""
-    run = model_run(spark, folder)
+    run = tuned_run(spark, folder, "linear")
     return run.tuned["linear"].best_model.transform(run.test()).select("unique_key", "label", "prediction")
 
 
@@ -307,12 +312,12 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Training RMSE and R-squared of the chosen linear model, as captured at fit time."""
-    return model_run(spark, folder).training_summary()
+    return tuned_run(spark, folder, "linear").training_summary()
 
 
 def best_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """The grid values cross-validation chose for each model."""
-    run = model_run(spark, folder)
+    run = tuned_run(spark, folder, *regression.MODEL_NAMES)
     rows = [
         (kind, name, value)
         for kind in regression.MODEL_NAMES
@@ -323,7 +328,7 @@ def best_parameters(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of each named slot in the tuned boosted-tree model."""
-    run = model_run(spark, folder)
+    run = tuned_run(spark, folder, "boosted_trees")
     return regression.feature_importances(spark, run.tuned["boosted_trees"].best_model, run.names)
 
 
@@ -334,7 +339,7 @@ def top_features(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 def ensemble_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Depth, node count and weight of every tree of the tuned ensembles."""
-    run = model_run(spark, folder)
+    run = tuned_run(spark, folder, "boosted_trees", "random_forest")
     return regression.ensemble_summary(
         spark, {k: run.tuned[k].best_model for k in ("boosted_trees", "random_forest")}
     )
@@ -364,7 +369,7 @@ def prediction_sample(spark: SparkSession, folder: str, n: int = 20) -> DataFram
 
 def save_and_load_model(spark: SparkSession, folder: str) -> DataFrame:
     """Save the tuned linear model, load it back, and score the test rows with both."""
-    run = model_run(spark, folder)
+    run = tuned_run(spark, folder, "linear")
     model = run.tuned["linear"].best_model
     path = output_path(spark, "saved_models", fresh=True)
     model.write().save(path)
@@ -408,7 +413,7 @@ def open_requests(raw: DataFrame, taxonomy, ranges) -> DataFrame:
 
 def score_open_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Predict how long each still-open listed request will take, with the saved model."""
-    run = model_run(spark, folder)
+    run = tuned_run(spark, folder, "linear")
     encoder = PipelineModel.load(f"{run.run_dir}/encoder")
     model = LinearRegressionModel.load(f"{run.run_dir}/models/linear/best")
     pending = open_requests(inputs.raw_requests(spark, folder), inputs.taxonomy(spark, folder), inputs.zip_ranges(spark, folder))

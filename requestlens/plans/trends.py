@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestlens.functions import dates
-from requestlens.operators import cleaning, trends
+from requestlens.operators import cleaning, repeats, trends
 from requestlens.plans import inputs
 from requestlens.session import output_path
 from requestlens.sources import tables
@@ -145,3 +145,8 @@ def meridiem_effect_report(spark: SparkSession, folder: str) -> DataFrame:
         inputs.raw_requests(spark, folder), inputs.taxonomy(spark, folder), inputs.zip_ranges(spark, folder)
     )
     return trends.meridiem_effect(complete)
+
+
+def repeat_problem_rate(spark: SparkSession, folder: str, days: int = 30, metres: float = 50.0) -> DataFrame:
+    """How often a closed request is followed by a new one of its type at the same spot."""
+    return repeats.repeat_problem_rate(inputs.cleaned_requests(spark, folder), days, metres)

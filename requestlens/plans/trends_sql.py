@@ -173,3 +173,19 @@ SELECT a.issue_category, a.creation_year, a.creation_month, a.requests, a.mean_h
        a.mean_hours - b.mean_hours AS mean_hours_change
 FROM m a LEFT JOIN m b ON b.issue_category = a.issue_category
   AND b.creation_year * 12 + b.creation_month = a.creation_year * 12 + a.creation_month - 1"""
+
+REPEAT_PROBLEM_RATE_SQL = _WITH + """
+, spots AS (
+  SELECT *, radians(latitude) AS lat, radians(longitude) AS lon
+  FROM cleaned WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+followed AS (
+  SELECT a.agency, a.complaint_type, EXISTS (
+    SELECT 1 FROM spots b
+    WHERE b.complaint_type = a.complaint_type AND b.unique_key <> a.unique_key
+      AND b.creation_timestamp > a.closing_timestamp AND b.creation_timestamp <= a.closing_timestamp + 2592000
+      AND 2 * 6371000 * asin(least(1, sqrt(pow(sin((b.lat - a.lat) / 2), 2)
+            + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)))) <= 50) AS came_back
+  FROM spots a)
+SELECT agency, complaint_type, count(*) AS requests, count(*) FILTER (came_back) AS returned,
+       count(*) FILTER (came_back) / count(*) AS return_rate
+FROM followed GROUP BY 1, 2"""

@@ -55,6 +55,7 @@ CASES = [
     (trends.union_years, trends_sql.UNION_YEARS_SQL),
     (trends.resolution_by_channel, trends_sql.RESOLUTION_BY_CHANNEL_SQL),
     (trends.monthly_resolution_trend, trends_sql.MONTHLY_RESOLUTION_TREND_SQL),
+    (trends.repeat_problem_rate, trends_sql.REPEAT_PROBLEM_RATE_SQL),
     (models.train_test_split, trends_sql.TRAIN_TEST_SPLIT_SQL),
     (models.one_hot_encode, trends_sql.ONE_HOT_ENCODE_SQL),
     (models.read_feature_table, trends_sql.READ_FEATURE_TABLE_SQL),
