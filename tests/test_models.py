@@ -183,3 +183,25 @@ def test_saving_over_a_model_needs_overwrite(spark, small, scratch):
     with pytest.raises(Exception):
         model.write().save(path)
     model.write().overwrite().save(path)
+
+
+def test_tree_grids_report_every_size(spark, small):
+    held_out = models.prepared_run(spark, small).test().count()
+    for query, sizes in ((models.fit_boosted_trees, [10, 20]), (models.fit_random_forest, [70, 120])):
+        rows = sorted(query(spark, small).collect(), key=lambda r: r.value)
+        assert [r.value for r in rows] == sizes and [r.trees for r in rows] == sizes
+        assert all(r.test_rows == held_out and r.test_rmse > 0 and r.test_r2 <= 1 for r in rows)
+
+
+def test_predictions_cover_the_held_out_rows(spark, small):
+    test = models.prepared_run(spark, small).test().select("unique_key", "label").collect()
+    found = models.predict_resolution(spark, small).collect()
+    assert sorted((r.unique_key, r.label) for r in found) == sorted(map(tuple, test))
+    sample = models.prediction_sample(spark, small, 20).collect()
+    assert sorted(int(r.unique_key) for r in sample) == sorted(int(r.unique_key) for r in test)[:20]
+
+
+def test_linear_queries_train_no_trees(spark, small, scratch):
+    run = models.prepare(spark, inputs.cleaned_requests(spark, small), scratch, "linear-only")
+    assert set(models.tune(run, ["linear"]).tuned) == {"linear"}
+    assert {d for d in run.ledger.done() if d.startswith("model:")} == {"model:linear"}
