@@ -99,3 +99,9 @@ def test_no_profiles_give_empty_results(spark, small, scratch):
     assert run.assignment.count() == 0 and run.elbow.count() == 0 and run.model_path is None
     scaled = clustering.scale_profiles(clustering.profile_vectors(zips.zip_profiles(cleaned, listed)))
     assert scaled.count() == 0
+
+
+def test_every_zip_gets_one_nearest_cluster(spark, small):
+    found = {r.zip_code: r.cluster for r in clusters.zip_clustering(spark, small).collect()}
+    expected = {r.zip_code: r.cluster for r in clusters.assign_clusters(spark, small).collect()}
+    assert found == expected and set(found.values()) <= set(range(8))
