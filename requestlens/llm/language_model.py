@@ -5,7 +5,8 @@ by their last two bytes. The model predicts the next unit from the ones before:
 the context's vectors, each scaled by its position, are summed, and the sum's
 products with all units' vectors give normalised probabilities. A word inside a
 unit then has its share of the unit's corpus counts, so every text gets a proper
-probability. Training is by noise-contrastive estimation.
+probability. Training is by noise-contrastive estimation over all training
+documents: tasks learn side by side and their weights are averaged.
 
 Corpus counts cover every word of every training document. Tasks hold only the
 commonest of them; the others are joined to the words that need them.
@@ -32,6 +33,9 @@ FORMS = 128
 CONTEXT = 6
 HELD_WORDS = 300_000
 POSITIONS_AT_ONCE = 4096
+SCORED_AT_ONCE = 1024  # the units' products of so many positions stay in the processor's cache
+HELD_POSITIONS = 500_000
+LEAST_POSITIONS = 6_000_000  # that a task learns from over all rounds
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -91,12 +95,15 @@ class LogBilinear:
     targets: np.ndarray
     bias: np.ndarray
 
+    def weights(self) -> list[np.ndarray]:
+        return [self.vectors, self.positions, self.targets, self.bias]
+
     def log_probabilities(self, units: np.ndarray) -> np.ndarray:
         """Natural logs for all units after the first ``CONTEXT``, each given those before it."""
         tables = [(self.vectors * p).astype("f4") for p in self.positions]
         found = np.empty(len(units) - CONTEXT)
-        for at in range(0, len(found), POSITIONS_AT_ONCE):
-            size = min(POSITIONS_AT_ONCE, len(found) - at)
+        for at in range(0, len(found), SCORED_AT_ONCE):
+            size = min(SCORED_AT_ONCE, len(found) - at)
             context = sum(np.take(t, units[at + i : at + i + size], axis=0) for i, t in enumerate(tables))
             logits = context @ self.targets.T + self.bias
             logits -= logits.max(axis=1, keepdims=True)
@@ -105,48 +112,72 @@ class LogBilinear:
         return found
 
 
-def fit(units: np.ndarray, starts: np.ndarray, shares: np.ndarray, width: int = 16, steps: int = 800, rows: int = 2048, noise: int = 64) -> LogBilinear:
-    """Noise-contrastive estimation on a row of units, at the positions ``starts``; noise comes from ``shares``."""
+def untrained(shares: np.ndarray, width: int = 16) -> LogBilinear:
+    """A model that gives every unit about its share, whatever the context."""
     draw = np.random.default_rng(11)
-    size = len(shares)
-    model = LogBilinear(
-        draw.normal(0, 0.3, (size, width)).astype("f4"),
+    return LogBilinear(
+        draw.normal(0, 0.3, (len(shares), width)).astype("f4"),
         np.full((CONTEXT, width), 1 / CONTEXT, "f4"),
-        draw.normal(0, 0.1, (size, width)).astype("f4"),
+        draw.normal(0, 0.1, (len(shares), width)).astype("f4"),
         np.log(shares).astype("f4"),
     )
-    if not len(starts):
-        return model
-    weights = [model.vectors, model.positions, model.targets, model.bias]
-    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-    expected = np.log(noise * shares)
-    for step in range(1, steps + 1):
-        at = starts[draw.integers(len(starts), size=rows)]
-        before, real = units[at[:, None] + np.arange(-CONTEXT, 0)], units[at]
-        false = draw.choice(size, noise, p=shares)
-        given = model.vectors[before]
-        context = (given * model.positions).sum(axis=1)
-        real_error = 1 / (1 + np.exp(-((context * model.targets[real]).sum(axis=1) + model.bias[real] - expected[real]))) - 1
-        false_error = 1 / (1 + np.exp(-(context @ model.targets[false].T + model.bias[false] - expected[false])))
-        pull = real_error[:, None] * model.targets[real] + false_error @ model.targets[false]
+
+
+class Trainer:
+    """Noise-contrastive estimation by Adam, from the weights of ``model`` on; noise comes from ``shares``."""
+
+    def __init__(self, model: LogBilinear, shares: np.ndarray, rate: float):
+        self.model = LogBilinear(*[w.copy() for w in model.weights()])
+        self.means = [w.copy() for w in model.weights()]  # over the last hundred steps or so, steadier than the weights
+        self.moments = [(np.zeros_like(w), np.zeros_like(w)) for w in model.weights()]
+        self.shares, self.rate = shares, rate
+        self.draw = np.random.default_rng(11)
+        self.steps = self.seen = 0
+
+    def learn(self, texts: list[np.ndarray], passes: int) -> None:
+        """Go ``passes`` times over every position of the texts (rows of units), in random order."""
+        pad = np.zeros(CONTEXT, np.int64)  # texts begin after ends
+        units = np.concatenate([x for t in texts for x in (pad, t)])
+        starts = np.flatnonzero(np.concatenate([x for t in texts for x in (pad > 0, t >= 0)]))
+        self.seen += len(starts)
+        for _ in range(passes):
+            order = self.draw.permutation(starts)
+            for at in range(0, len(order), POSITIONS_AT_ONCE):
+                self.step(units, order[at : at + POSITIONS_AT_ONCE])
+
+    def step(self, units: np.ndarray, at: np.ndarray, noise: int = 64) -> None:
+        vectors, positions, targets, bias = self.model.weights()
+        size = len(bias)
+        before, real = [units[at - CONTEXT + i] for i in range(CONTEXT)], units[at]
+        evenly = (np.arange(noise) + self.draw.random()) / noise  # far steadier than independent draws
+        false = np.minimum(np.searchsorted(np.cumsum(self.shares), evenly), size - 1)
+        above = bias - np.log(noise * self.shares).astype("f4")
+        context = sum(np.take(vectors * p, b, axis=0) for p, b in zip(positions, before, strict=True))
+        wanted = targets[real]
+        real_error = -1 / (1 + np.exp(np.einsum("ij,ij->i", context, wanted) + above[real]))
+        false_error = 1 / (1 + np.exp(-(context @ targets[false].T + above[false])))
+        pull = real_error[:, None] * wanted + false_error @ targets[false]
 
         def gather(index: np.ndarray, values: np.ndarray) -> np.ndarray:
-            cells = index.reshape(-1, 1) * width + np.arange(width)
-            return np.bincount(cells.ravel(), values.ravel(), size * width).reshape(size, width)
+            return np.stack([np.bincount(index, v, size) for v in values.T.astype("f8", order="C")], axis=1)
 
+        pulls = [gather(b, pull) for b in before]
+        to_targets = gather(real, real_error[:, None] * context)
+        np.add.at(to_targets, false, false_error.T @ context)
         slopes = [
-            gather(before, pull[:, None] * model.positions),
-            (given * pull[:, None]).sum(axis=0),
-            gather(real, real_error[:, None] * context) + gather(false, false_error.T @ context),
+            sum(p * g for p, g in zip(positions, pulls, strict=True)),
+            np.stack([(vectors * g).sum(axis=0) for g in pulls]),
+            to_targets,
             np.bincount(real, real_error, size) + np.bincount(false, false_error.sum(axis=0), size),
         ]
-        rate = 0.02 * (1 - step / (steps + 1))
-        for weight, slope, (moment, speed) in zip(weights, slopes, moments, strict=True):
-            slope = slope / rows
+        self.steps += 1
+        for weight, slope, (moment, speed) in zip(self.model.weights(), slopes, self.moments, strict=True):
+            slope = (slope / len(at)).astype("f4")
             moment += 0.1 * (slope - moment)
             speed += 0.01 * (slope**2 - speed)
-            weight -= rate * (moment / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-7)
-    return model
+            weight -= self.rate * (moment / (1 - 0.9**self.steps)) / (np.sqrt(speed / (1 - 0.99**self.steps)) + 1e-7)
+        for mean, weight in zip(self.means, self.model.weights(), strict=True):
+            mean += max(0.01, 1 / self.steps) * (weight - mean)
 
 
 class Lexicon(dict):
@@ -171,14 +202,53 @@ class Lexicon(dict):
         return np.array([*range(min(OWN_UNITS, self.common)), *forms[OWN_UNITS:], *range(OWN_UNITS, OWN_UNITS + FORMS)])
 
 
-def score_documents(
-    documents: DataFrame, learn: Column, common_words: int = 100_000, sample_rows: int = 2000
-) -> DataFrame:
+def train(training: DataFrame, names: list[bytes], unit_of: np.ndarray, shares: np.ndarray, tokens: int, rounds: int = 4) -> LogBilinear:
+    """Learn from every text of ``training``, which holds ``tokens`` words and ends.
+
+    Each round takes its part of the texts. Tasks learn from their own texts,
+    all from the same weights, and the next round starts from the mean of what
+    they found, weighted by the positions seen. Short corpora are gone over
+    more than once.
+    """
+    model = untrained(shares)
+    passes = int(np.clip(-(-LEAST_POSITIONS // max(1, tokens)), 1, 200))
+    tasks = max(1, tokens // LEAST_POSITIONS)
+    schema = pa.schema([("cell", pa.int32()), ("weight", pa.float64()), ("seen", pa.int64())])
+    for turn in range(rounds):
+
+        def learnt(batches: Iterator[pa.RecordBatch], model: LogBilinear = model, rate: float = 0.01 / 2**turn) -> Iterator[pa.RecordBatch]:
+            known, trainer = Lexicon(names), Trainer(model, shares, rate)
+            held, size = [], 0
+            for batch in batches:
+                for text in batch.column(0):
+                    held.append(unit_of[known.numbers(words_of(text.as_py()))])
+                    size += len(held[-1])
+                    if size >= HELD_POSITIONS:
+                        trainer.learn(held, passes)
+                        held, size = [], 0
+            if held:
+                trainer.learn(held, passes)
+            if trainer.seen:
+                cells = np.concatenate([w.ravel() for w in trainer.means]).astype("f8")
+                columns = [np.arange(len(cells), dtype="i4"), cells, np.full(len(cells), trainer.seen)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=schema)
+
+        part = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn)
+        found = part.select(F.col("text").cast("binary").alias("text")).coalesce(tasks).mapInArrow(learnt, "cell int, weight double, seen long")
+        means = found.groupBy("cell").agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("weight"))
+        cells = np.array([r.weight for r in sorted(means.collect())], "f4")
+        if len(cells):
+            ends = np.cumsum([w.size for w in model.weights()])[:-1]
+            model = LogBilinear(*[c.reshape(w.shape) for c, w in zip(np.split(cells, ends), model.weights(), strict=True)])
+    return model
+
+
+def score_documents(documents: DataFrame, learn: Column, common_words: int = 100_000) -> DataFrame:
     """Score every document with a model learnt from those for which ``learn`` holds.
 
     ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``, ``base_score`` (log10 probability by
-    smoothed counts alone) and ``score`` (by the model). The network itself learns from at most ``sample_rows``
-    documents; all counts cover every training document. A null or empty text is its end alone.
+    smoothed counts alone) and ``score`` (by the model). Counts and model cover every training document. A null or
+    empty text is its end alone.
     """
     training = documents.where(learn)
     counts = stored(count_words(training), "word_counts")
@@ -194,14 +264,8 @@ def score_documents(
     lexicon = Lexicon(names)
     unit_of = lexicon.units()
     masses = np.concatenate([np.pad(numbers[:OWN_UNITS] + 1, (0, OWN_UNITS - len(own)), constant_values=1e-3), in_form])
-    share = min(1.0, sample_rows / max(1, int(numbers[0])))  # the first word is the end: one per document
-    sample = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    texts = [r.text for r in sample.select(F.col("text").cast("binary").alias("text")).limit(2 * sample_rows).collect()]
+    model = train(training, names, unit_of, masses / masses.sum(), tokens)
     pad = np.zeros(CONTEXT, np.int64)  # texts begin after ends
-    rows = [unit_of[lexicon.numbers(words_of(bytes(t or b"")))] for t in texts]
-    units = np.concatenate([x for r in rows for x in (pad, r)] or [pad])
-    inside = np.concatenate([x for r in rows for x in (pad > 0, r >= 0)] or [pad > 0])
-    model = fit(units, np.flatnonzero(inside), masses / masses.sum())
 
     count_logs = np.concatenate([np.log10(numbers + 1), np.zeros(FORMS)])
     in_unit = np.where(unit_of < OWN_UNITS, 0, count_logs - np.log10(in_form)[unit_of - OWN_UNITS])

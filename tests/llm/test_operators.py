@@ -222,6 +222,16 @@ def test_language_model_counts_and_beats_them(docs, empty):
     assert language_model.score_held_out_fold(empty).count() == 0
 
 
+def test_language_model_learns_contexts_from_every_document(spark):
+    # Only documents of the upper half of id hashes, none of the lower, have the two words in turn.
+    docs = spark.range(8000).withColumn("upper", F.pmod(F.xxhash64("id"), F.lit(1_000_000)) >= 500_000)
+    chance = [F.when(F.rand(i) < 0.5, F.lit("left")).otherwise(F.lit("right")) for i in range(16)]
+    turns = F.when(F.col("upper"), F.lit("left right " * 8)).otherwise(F.concat_ws(" ", *chance))
+    docs = docs.select(F.col("id").alias("doc_id"), turns.alias("text"), "upper")
+    scores = language_model.score_documents(docs, F.lit(True)).join(docs, "doc_id").where("upper")
+    assert scores.agg(F.avg((F.col("score") - F.col("base_score")) / F.col("n_tokens"))).first()[0] > 0.2
+
+
 def test_languages_by_held_out_texts(docs, empty):
     kinds = {"aa": ["stone", "river", "cloud"], "bb": ["größe", "straße", "über"]}
     data = [(t, k) for k, w in kinds.items() for t in made_up_texts(80, 6, w)]
