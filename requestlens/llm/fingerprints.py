@@ -4,8 +4,8 @@ A text is read as a row of tokens (words; longer ones in pieces). A run of
 ``k`` tokens is a closed syncmer if the smallest hash among its inner runs of
 ``s`` tokens belongs to the first or the last of them. The choice depends on
 the run alone, never on what stands around it, so a passage picks the same
-anchors wherever it occurs. The fingerprint keeps the smallest anchor hashes,
-from which the overlap of two texts is estimated.
+anchors wherever it occurs. Every anchor is kept with its position, and texts
+are compared over all of them; a fingerprint is a short digest of the smallest.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ MAX_BLOCKS = 1 << 16
 
 @dataclass(frozen=True)
 class Syncmers:
-    """``k`` tokens per run, ``s`` per inner run, tokens of at most ``piece`` characters, ``size`` hashes kept."""
+    """``k`` tokens per run, ``s`` per inner run, tokens of at most ``piece`` characters, ``size`` hashes in a digest."""
 
     k: int = 4
     s: int = 2
@@ -29,8 +29,9 @@ class Syncmers:
     size: int = 64
 
 
-def add_fingerprint(df: DataFrame, text: str, name: str, rule: Syncmers = Syncmers()) -> DataFrame:
-    """Add ``name``: the sorted array of the smallest anchor hashes (32 bits each) of column ``text``.
+def add_anchors(df: DataFrame, text: str, name: str, rule: Syncmers = Syncmers()) -> DataFrame:
+    """Add ``name``: every anchor of column ``text`` in order, as ``at`` (the number of its first token, from 0) and
+    ``hash`` (32 bits).
 
     A text with fewer than ``k`` tokens has one anchor, all its tokens. A null
     or blank text has none, and an empty array.
@@ -57,19 +58,34 @@ def add_fingerprint(df: DataFrame, text: str, name: str, rule: Syncmers = Syncme
         chosen = F.lit(True)
         for other in between:
             chosen = chosen & (edge <= other)
-        return F.when(chosen, F.xxhash64(first, *between, last))
+        return F.when(chosen, placed(i, F.xxhash64(first, *between, last)))
 
     anchors = F.transform(F.slice(inner, 1, F.size(tokens) - rule.k + 1), anchor)
-    short = F.when(F.size(tokens) > 0, F.array(F.xxhash64(tokens))).otherwise(F.array().cast("array<bigint>"))
-    kept = F.transform(F.array_compact(F.when(whole, anchors).otherwise(short)), lambda h: F.shiftrightunsigned(h, 32))
-    return df.withColumn(name, F.slice(F.sort_array(F.array_distinct(kept)), 1, rule.size)).drop(tokens, inner)
+    short = F.when(F.size(tokens) > 0, F.array(placed(F.lit(0), F.xxhash64(tokens))))
+    found = F.array_compact(F.when(whole, anchors).otherwise(short))
+    return df.withColumn(name, F.coalesce(found, F.array().cast("array<struct<at:int,hash:bigint>>"))).drop(tokens, inner)
+
+
+def placed(at: Column, found: Column) -> Column:
+    return F.struct(at.alias("at"), F.shiftrightunsigned(found, 32).alias("hash"))
+
+
+def digest(hashes: Column | str, size: int = Syncmers.size) -> Column:
+    """The ``size`` smallest of distinct hashes, in order."""
+    return F.slice(F.sort_array(hashes), 1, size)
+
+
+def add_fingerprint(df: DataFrame, text: str, name: str, rule: Syncmers = Syncmers()) -> DataFrame:
+    """Add ``name``: the sorted array of the smallest anchor hashes of column ``text``."""
+    anchors = f"{name}__anchors"
+    df = add_anchors(df, text, anchors, rule)
+    return df.withColumn(name, digest(F.array_distinct(f"{anchors}.hash"), rule.size)).drop(anchors)
 
 
-def likeness(a: Column, b: Column, size: int = Syncmers.size) -> Column:
-    """Estimated share of anchors that two fingerprints have in common, 0 to 1; 1 for two empty ones."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    shared = F.size(F.array_intersect(F.array_intersect(a, b), smallest))
-    return F.when(a == b, F.lit(1.0)).otherwise(shared / F.size(smallest))
+def likeness(a: Column, b: Column) -> Column:
+    """Share of distinct anchor hashes that two texts have in common, 0 to 1; 1 for two texts without any."""
+    shared, both = F.size(F.array_intersect(a, b)), F.size(a) + F.size(b)
+    return (shared + (both == 0).cast("int")) / F.greatest(both - shared, F.lit(1))
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -127,24 +143,29 @@ def with_next_row(df: DataFrame, key: str, carried: list[str], rows_per_block: i
 
 
 def edit_sensitivity(documents: DataFrame, rule: Syncmers = Syncmers()) -> DataFrame:
-    """Fingerprint every document and a half-replaced copy of it, and compare them.
+    """Find the anchors of every document and of a half-replaced copy of it, and compare them.
 
     The copy's last ``floor(n_chars / 2)`` characters are replaced by the first
     as many of the next document by descending ``doc_id``. A null text counts
     as empty; repeated ids and rows each keep their own row.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next_row(add_fingerprint(texts, "text", "anchors", rule), "doc_id", ["text", "anchors"])
+    pairs = with_next_row(texts, "doc_id", ["text"])
     length = F.char_length("text")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
-    pairs = add_fingerprint(pairs.withColumn("edited", edited), "edited", "edited_anchors", rule)
+    pairs = pairs.withColumn("edited", edited)
+    for text in ("text", "edited", "next_text"):
+        pairs = add_anchors(pairs, text, f"{text}_anchors", rule)
+        pairs = pairs.withColumn(f"{text}_hashes", F.array_distinct(f"{text}_anchors.hash"))
     return pairs.select(
         "doc_id",
         length.cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        as_text(F.col("anchors")).alias("fingerprint"),
-        as_text(F.col("edited_anchors")).alias("edited_fingerprint"),
-        likeness(F.col("anchors"), F.col("edited_anchors"), rule.size).alias("near_edited"),
-        likeness(F.col("anchors"), F.col("next_anchors"), rule.size).alias("near_next"),
+        as_text(digest("text_hashes", rule.size)).alias("fingerprint"),
+        as_text(digest("edited_hashes", rule.size)).alias("edited_fingerprint"),
+        likeness(F.col("text_hashes"), F.col("edited_hashes")).alias("near_edited"),
+        likeness(F.col("text_hashes"), F.col("next_text_hashes")).alias("near_next"),
+        F.col("text_anchors").alias("anchors"),
+        F.col("edited_anchors"),
     )

@@ -90,6 +90,16 @@ def test_syncmers_by_brute_force(spark):
         assert len(r.f) == len(chosen) or r.n < 5
 
 
+def test_anchors_locate_a_changed_passage_of_a_long_text(spark):
+    words = [f"w{i}" for i in range(20_000)]
+    changed = [*words[:9000], *[f"v{i}" for i in range(50)], *words[9050:]]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    one, two = fingerprints.edit_sensitivity(docs).orderBy("doc_id").collect()
+    assert 0.99 < one.near_next < 1 and one.near_next == two.near_next
+    differing = {tuple(a) for a in one.anchors} ^ {tuple(a) for a in two.anchors}
+    assert len(differing) > 30 and all(8996 < at < 9050 for at, _ in differing)
+
+
 def test_shards_are_minimal_whole_and_gapless(spark, docs, empty):
     rows = sharding.shard_documents(docs, 5).collect()
     assert len(rows) == docs.count() and {r.shard for r in rows} <= set(range(5))
