@@ -112,10 +112,23 @@ def toxicity(text: Column | str, model: NgramModel) -> Column:
 
 
 def train(documents: DataFrame, labels: DataFrame, rows_per_class: int = 2000) -> NgramModel:
-    """Learn from at most ``rows_per_class`` toxic and as many other documents."""
-    samples = [labelled_sample(documents, labels.where(F.col("toxic") == y), "toxic", rows_per_class).toPandas() for y in (1, 0)]
+    """Learn from at most ``rows_per_class`` toxic and as many other documents.
+
+    The bias is then moved from the classes' odds in the sample to those among
+    all labelled documents, so scores don't depend on how many were sampled.
+    An id labelled more than once counts as toxic if any label says so.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    found = documents.select("doc_id").join(known, "doc_id").groupBy("toxic").count().collect()
+    in_all = {r.toxic: r["count"] for r in found}
+    samples = [labelled_sample(documents, known.where(F.col("toxic") == y), "toxic", rows_per_class).toPandas() for y in (1, 0)]
     sample = pd.concat(samples, ignore_index=True)
-    return fit(sample.text.tolist(), sample.label.to_numpy("int64"))
+    model = fit(sample.text.tolist(), sample.label.to_numpy("int64"))
+    toxic, clean = map(len, samples)
+    if toxic and clean:
+        model.bias += float(np.log(in_all[1] / in_all[0]) - np.log(toxic / clean))
+    return model
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 5, threshold: float = 0.5) -> DataFrame:

@@ -178,6 +178,13 @@ def test_quality_and_toxicity_learn_and_take_odd_rows(spark, docs, empty, labels
         assert score(empty, labels).count() == 0
 
 
+def test_toxicity_keeps_the_share_of_toxic_labels(spark):
+    rows = spark.range(600).select(F.col("id").alias("doc_id"), F.lit("nothing tells these apart").alias("text"))
+    labels = rows.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    for rows_per_class in (30, 600):
+        assert abs(toxicity.train(rows, labels, rows_per_class).score("nothing") - 0.1) < 0.03
+
+
 def test_packing_keeps_every_token(docs, texts, empty):
     from tokenizers import Tokenizer
 
