@@ -1,6 +1,7 @@
 """Document fingerprints from closed syncmers.
 
-A text is read as a row of tokens (words; longer ones in pieces). A run of
+A text is read as a row of tokens: words, and for longer runs without white
+space, as in Chinese or Japanese, the piece that starts at each character. A run of
 ``k`` tokens is a closed syncmer if the smallest hash among its inner runs of
 ``s`` tokens belongs to the first or the last of them. The choice depends on
 the run alone, never on what stands around it, so a passage picks the same
@@ -37,7 +38,9 @@ def add_anchors(df: DataFrame, text: str, name: str, rule: Syncmers = Syncmers()
     or blank text has none, and an empty array.
     """
     tokens, inner = f"{name}__tokens", f"{name}__inner"
-    pieces = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(rf"\S{{1,{rule.piece}}}"), F.lit(0))
+    # Looks ahead only, so pieces overlap; never from inside a surrogate pair.
+    piece = rf"(?!\p{{Cs}})(?=(\S{{{rule.piece}}}|(?<!\S)\S+))"
+    pieces = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(piece), F.lit(1))
     df = df.withColumn(tokens, F.transform(pieces, lambda t: F.xxhash64(t)))
 
     def run(column: str, length: int, at: Column) -> list[Column]:

@@ -100,6 +100,15 @@ def test_anchors_locate_a_changed_passage_of_a_long_text(spark):
     assert len(differing) > 30 and all(8996 < at < 9050 for at, _ in differing)
 
 
+def test_unspaced_texts_keep_their_anchors_when_shifted(spark):
+    draw = random.Random(8)
+    text = "".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(400)) + "𠀀𠀁𠀂" * 5
+    rows = [(0, text), *[(i, "前" * i + text) for i in range(1, 8)]]
+    df = fingerprints.add_anchors(spark.createDataFrame(rows, "shift int, t string"), "t", "a")
+    found = {r.shift: {(at - r.shift, h) for at, h in r.a} for r in df.collect()}
+    assert len(found[0]) > 200 and all(found[0] <= found[i] for i in found)
+
+
 def test_shards_are_minimal_whole_and_gapless(spark, docs, empty):
     rows = sharding.shard_documents(docs, 5).collect()
     assert len(rows) == docs.count() and {r.shard for r in rows} <= set(range(5))
