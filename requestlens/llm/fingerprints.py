@@ -170,5 +170,4 @@ def edit_sensitivity(documents: DataFrame, rule: Syncmers = Syncmers()) -> DataF
         likeness(F.col("text_hashes"), F.col("edited_hashes")).alias("near_edited"),
         likeness(F.col("text_hashes"), F.col("next_text_hashes")).alias("near_next"),
         F.col("text_anchors").alias("anchors"),
-        F.col("edited_anchors"),
     )
