@@ -320,3 +320,17 @@ def meridiem_effect(complete: DataFrame) -> DataFrame:
         F.count("full").alias("requests"), F.avg("full").alias("mean_hours"),
         F.count("unmarked").alias("unmarked_requests"), F.avg("unmarked").alias("unmarked_mean_hours"),
     )
+
+
+def volume_cube(cleaned: DataFrame) -> DataFrame:
+    """Requests by borough, issue category and year of creation, with all subtotals and the grand total.
+
+    ``summed_over`` names the columns that a row sums over, so that requests
+    without a borough stay apart from totals over all boroughs. Rows are counted
+    before they are repeated for each combination.
+    """
+    columns = ["borough", "issue_category", "creation_year"]
+    years = cleaned.withColumn("creation_year", dates.year_of("creation_timestamp"))
+    counts = years.groupBy(*columns).agg(_count().alias("requests"))
+    summed = F.concat_ws(",", *[F.when(F.grouping(c) == 1, F.lit(c)) for c in columns])
+    return counts.cube(*columns).agg(summed.alias("summed_over"), F.sum("requests").alias("requests")).select("summed_over", *columns, "requests")

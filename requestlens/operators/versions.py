@@ -8,6 +8,8 @@ key with a third of all rows costs no more than any other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,19 @@ def newest_snapshots(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
     return raw.groupBy("unique_key").agg(F.max(snapshot).alias("snapshot"))
 
 
+def newest_values(raw: DataFrame, columns: Sequence[str], formats=DATE_FORMATS) -> DataFrame:
+    """``unique_key`` and the given columns of each request's newest snapshot, as newest_snapshots picks it.
+
+    Columns after the last one asked for, such as long descriptions, cannot
+    change these values and are not read.
+    """
+    order = raw.columns
+    until = max(order.index(c) for c in columns)
+    first = ("unique_key", "created_date", "closed_date", "status", "resolution_action_updated_date")
+    needed = raw.select(*[c for i, c in enumerate(order) if i <= until or c in first])
+    return newest_snapshots(needed, formats).select("unique_key", *[F.col("snapshot")[c].alias(c) for c in columns])
+
+
 def winning_messages(updates: DataFrame, formats=DATE_FORMATS) -> DataFrame:
     """Per key, the feed message with the latest event time, ties to the larger update_id.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from requestlens.operators import versions
+from requestlens.operators import feed_history, versions
 from requestlens.plans import inputs
 from requestlens.session import output_path
 from requestlens.sources import tables
@@ -36,6 +36,21 @@ def feed_latency_report(spark: SparkSession, folder: str) -> DataFrame:
     return versions.feed_latency_report(inputs.status_updates(spark, folder))
 
 
+def status_at_month_end(spark: SparkSession, folder: str) -> DataFrame:
+    """What the feed had told about each request by each month's end."""
+    return feed_history.status_at_month_end(inputs.raw_requests(spark, folder), inputs.status_updates(spark, folder))
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agency, how requests move between statuses and how long they stay in each."""
+    return feed_history.status_transitions(inputs.raw_requests(spark, folder), inputs.status_updates(spark, folder))
+
+
+def reconcile_feed_with_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests on whose closing the feed and the export disagree."""
+    return feed_history.reconcile_feed(inputs.raw_requests(spark, folder), inputs.status_updates(spark, folder))
+
+
 def merge_feed_into_table(spark: SparkSession, table_path: str, updates: DataFrame, out_path: str,
                           quarantine_path: str) -> DataFrame:
     """Merge the feed into a stored request table by key, writing the new version

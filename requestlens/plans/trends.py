@@ -150,3 +150,8 @@ def meridiem_effect_report(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_problem_rate(spark: SparkSession, folder: str, days: int = 30, metres: float = 50.0) -> DataFrame:
     """How often a closed request is followed by a new one of its type at the same spot."""
     return repeats.repeat_problem_rate(inputs.cleaned_requests(spark, folder), days, metres)
+
+
+def volume_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests for every combination of borough, issue category and year, with all subtotals."""
+    return trends.volume_cube(inputs.cleaned_requests(spark, folder))

@@ -3,7 +3,7 @@
 import pytest
 
 from requestlens.plans import (
-    cleaning, cleaning_sql, clusters, clusters_sql, feed, feed_sql, models, trends, trends_sql,
+    cleaning, cleaning_sql, clusters, clusters_sql, feed, feed_sql, models, patterns, patterns_sql, trends, trends_sql,
 )
 from tests.compare import assert_same_rows
 
@@ -73,6 +73,15 @@ CASES = [
     (feed.stream_status_updates, feed_sql.STREAM_STATUS_UPDATES_SQL),
     (feed.stream_hourly_closures, feed_sql.STREAM_HOURLY_CLOSURES_SQL),
     (feed.open_request_backlog, feed_sql.OPEN_REQUEST_BACKLOG_SQL),
+    (feed.status_at_month_end, feed_sql.STATUS_AT_MONTH_END_SQL),
+    (feed.status_transitions, feed_sql.STATUS_TRANSITIONS_SQL),
+    (feed.reconcile_feed_with_export, feed_sql.RECONCILE_FEED_SQL),
+    (trends.volume_cube, patterns_sql.VOLUME_CUBE_SQL),
+    (patterns.closing_time_curve, patterns_sql.CLOSING_TIME_CURVE_SQL),
+    (patterns.request_hotspots, patterns_sql.REQUEST_HOTSPOTS_SQL),
+    (patterns.complaint_bursts, patterns_sql.COMPLAINT_BURSTS_SQL),
+    (patterns.volume_forecast, patterns_sql.VOLUME_FORECAST_SQL),
+    (patterns.address_matches, patterns_sql.ADDRESS_MATCHES_SQL),
 ]
 
 
