@@ -65,22 +65,21 @@ def impute_area_from_zip(
     return df.withColumns({c: F.coalesce(F.col(c), area) for c in columns})
 
 
-def _complete() -> Column:
+def _complete(open_too: bool = False) -> Column:
     city, closed = F.col("city"), F.col("closed_date")
     return (
         city.isNotNull()
         & (city != "")
-        & closed.isNotNull()
-        & (closed != "")
+        & (F.lit(open_too) | (closed.isNotNull() & (closed != "")))
         & F.col("incident_zip").isNotNull()
         & F.col("latitude").isNotNull()
     )
 
 
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Keep rows with a non-empty city and closed_date, a ZIP and a latitude.
+def drop_incomplete(df: DataFrame, open_too: bool = False) -> DataFrame:
+    """Keep rows with a non-empty city, a ZIP, a latitude and, unless ``open_too``, a non-empty closed_date.
     Borough and longitude are not checked; white space is not empty."""
-    return df.where(_complete())
+    return df.where(_complete(open_too))
 
 
 MERIDIEM_FREE_FORMATS = ("MM/dd/yyyy HH:mm:ss", "dd/MM/yyyy HH:mm:ss")
@@ -167,16 +166,19 @@ def _numeric_coordinates(df: DataFrame) -> DataFrame:
 
 
 def complete_listed_requests(
-    raw: DataFrame, taxonomy: Taxonomy, ranges: ZipRanges, rules: CleaningRules = DEFAULT_RULES
+    raw: DataFrame, taxonomy: Taxonomy, ranges: ZipRanges, rules: CleaningRules = DEFAULT_RULES, open_too: bool = False
 ) -> DataFrame:
-    """Complete rows of listed types, categorized and with their areas filled in; dates are still text."""
+    """Complete rows of listed types, categorized and with their areas filled in; dates are still text.
+
+    With ``open_too``, requests without a closing date count as complete.
+    """
     require_columns(raw, CLEANING_SOURCE_COLUMNS, "raw export")
     df = raw.select(*CLEANING_SOURCE_COLUMNS)
     df = categorize_requests(df, taxonomy)
     df = uppercase_columns(df, rules.uppercase_columns)
     df = normalize_zip_column(df)
     df = impute_area_from_zip(df, ranges)
-    return drop_incomplete(df)
+    return drop_incomplete(df, open_too)
 
 
 def clean_requests(

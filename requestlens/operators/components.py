@@ -24,9 +24,9 @@ def _with_smallest(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the smallest node it reaches, for every node of the links ``a``, ``b``.
+    """``node`` and ``component``, the smallest node it reaches, for the nodes of the links ``a``, ``b``.
 
-    Nodes are of any type that has an order, structs included. Each round ties
+    The smallest node of each component has no row. Nodes are of any type that has an order, structs included. Each round ties
     every node's larger neighbours to its smallest one, then every node and its
     smaller neighbours to the smallest of these, until only stars are left. A
     node's neighbours are never gathered, only their minimum.

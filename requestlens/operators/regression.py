@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import (
     GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel,
     RandomForestRegressionModel, RandomForestRegressor,
@@ -28,12 +29,13 @@ DEFAULT_PARAMS = ModelParams()
 MODEL_NAMES = ("linear", "boosted_trees", "random_forest")
 
 
-def spread(df: DataFrame, partitions: int = 16) -> DataFrame:
-    """Deal a training set by request key into a fixed number of ordered partitions.
+def spread(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
+    """Deal a training set by request key into ordered partitions, as many as its rows call for, at least 8.
 
-    Forests draw their samples per partition, so the same layout on every
-    cluster gives the same models. Raise ``partitions`` with the data.
+    Forests draw their samples per partition. The layout follows from the rows
+    alone, so every cluster gives the same models.
     """
+    partitions = max(8, math.ceil(df.count() / rows_per_partition))
     return df.repartition(partitions, "unique_key").sortWithinPartitions("unique_key")
 
 
@@ -59,6 +61,18 @@ def forest_estimator(params: ModelParams = DEFAULT_PARAMS, num_trees: int = 120)
     )
 
 
+def late_closure_estimator(rows: int, penalty: float = 0.005) -> LogisticRegression:
+    """Logistic regression whose loss adds ``penalty`` times the sum of the squared standardized weights.
+
+    Spark halves the penalty and standardizes by the sample deviation, which is
+    larger than the one over all ``rows``.
+    """
+    return LogisticRegression(
+        featuresCol="features", labelCol="label", regParam=2 * penalty * (rows - 1) / max(rows, 1), elasticNetParam=0.0,
+        standardization=True, fitIntercept=True, maxIter=1000, tol=1e-12,
+    )
+
+
 def linear_coefficients(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
     """One row per slot with its coefficient, and a row 'intercept' with slot null."""
     rows = [(i, n, float(c)) for i, (n, c) in enumerate(zip(names, model.coefficients.toArray()))]

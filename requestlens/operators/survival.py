@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from requestlens.config import DATE_FORMATS
 from requestlens.functions.dates import SECONDS_PER_HOUR, epoch_seconds
-from requestlens.operators.versions import newest_values
-from requestlens.sources.lookups import Taxonomy
+from requestlens.operators import cleaning
+from requestlens.operators.versions import newest_snapshots, newest_values
+from requestlens.sources.lookups import Taxonomy, ZipRanges
 
 CURVE_HOURS = (1, 6, 24, 72, 168, 336, 720, 2160)
 
@@ -65,3 +66,18 @@ def closing_time_curve(durations: DataFrame, hours: Sequence[int] = CURVE_HOURS)
         F.sum(F.when(within, F.col("closed")).otherwise(0)).alias("closed"),
         F.product(F.when(within, F.col("stay")).otherwise(1.0)).alias("open_share"),
     )
+
+
+def late_closures(raw: DataFrame, taxonomy: Taxonomy, ranges: ZipRanges, hours: int = 168) -> DataFrame:
+    """Each request's newest snapshot as cleaning reads it, open ones included, with ``late``: not closed within ``hours``.
+
+    Requests created less than ``hours`` before the export's latest creation are
+    left out, since nobody knows yet how they will turn out.
+    """
+    end = F.lit(raw.agg(F.max(epoch_seconds("created_date"))).first()[0]).cast("bigint")
+    newest = newest_snapshots(raw).select("unique_key", "snapshot.*")
+    complete = cleaning.complete_listed_requests(newest, taxonomy, ranges, open_too=True)
+    timed = cleaning.add_calendar_parts(cleaning.add_resolution_hours(cleaning.add_timestamps(complete)))
+    is_open = F.coalesce("closed_date", F.lit("")) == ""
+    known = timed.where((is_open | (F.col("time_to_resolve_in_hrs") > 0)) & (end - F.col("creation_timestamp") >= hours * SECONDS_PER_HOUR))
+    return known.withColumn("late", is_open | (F.col("time_to_resolve_in_hrs") > hours))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from requestlens import __version__
 from requestlens.config import ModelParams
 from requestlens.functions import dates
-from requestlens.operators import cleaning, features, regression
+from requestlens.operators import cleaning, features, regression, survival
 from requestlens.plans import inputs
 from requestlens.plans.ledger import RunLedger
 from requestlens.session import output_path
@@ -32,7 +32,7 @@ from requestlens.sources import tables
 
 DEFAULT_PARAMS = ModelParams()
 # Bumped whenever the layout of a run folder changes, so older runs are never reused.
-RUN_FORMAT = "run-format-3"
+RUN_FORMAT = "run-format-4"
 MODEL_INPUT_COLUMNS = (
     "unique_key", "creation_month", "creation_day", "creation_hour", "agency", "borough",
     "complaint_type", "open_data_channel_type", "time_to_resolve_in_hrs", "bucket", "split", "fold",
@@ -456,3 +456,29 @@ def next_year_backtest(
         F.sqrt(F.avg((F.col("prediction") - hours) ** 2)).alias("rmse"),
         F.sqrt(F.avg((F.lit(mean).cast("double") - hours) ** 2)).alias("baseline_rmse"),
     )
+
+
+def late_closure_risk(spark: SparkSession, folder: str, hours: int = 168) -> DataFrame:
+    """How likely each held-out request was, at its creation, to stay open for more than ``hours``.
+
+    The model also learns from requests that are still open. It is saved with
+    its encoder beside the input. Without training requests the risk is null.
+    """
+    path = output_path(spark, "late_closures", fresh=True)
+    known = survival.late_closures(
+        inputs.raw_requests(spark, folder), inputs.taxonomy(spark, folder), inputs.zip_ranges(spark, folder), hours
+    )
+    columns = [*DEFAULT_PARAMS.calendar_columns, *DEFAULT_PARAMS.categorical_columns]
+    rows = features.train_test_split(known).select("unique_key", *columns, "split", "late", F.col("late").cast("double").alias("label"))
+    tables.write_table(rows, f"{path}/input")
+    rows = spark.read.schema(rows.schema).parquet(f"{path}/input")
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    size = train.count()
+    if not size:
+        return test.select("unique_key", "late", F.lit(None).cast("double").alias("risk"))
+    encoder = features.fit_encoder(train)
+    model = regression.late_closure_estimator(size).fit(encoder.transform(features.with_marked_values(train)))
+    encoder.write().save(f"{path}/encoder")
+    model.write().save(f"{path}/model")
+    scored = model.transform(encoder.transform(features.with_marked_values(test)))
+    return scored.select("unique_key", "late", vector_to_array("probability")[1].alias("risk"))

@@ -91,3 +91,31 @@ def test_surges_compare_with_the_days_before(spark):
         ("A", 0): (14, None, None), ("A", 27): (2, None, None), ("A", 28): (3, 16 / 28, 3 / (16 / 28)),
         ("B", 28): (1, 0.0, None), ("A", 29): (1, 5 / 28, 1 / (5 / 28)),
     }
+
+
+def test_files_with_columns_in_another_order_are_read_together(spark, scratch):
+    names = [c.replace("_", " ").title() for c in RAW_COLUMNS]
+    write_csv(raw_rows(spark, {"unique_key": "1", "agency_name": "two\nlines"}), f"{scratch}/in/a b", names)
+    turned = raw_rows(spark, {"unique_key": "2", "city": "Queens"})
+    write_csv(turned.select(*reversed(turned.columns)), f"{scratch}/in/c", names[::-1])
+    found = exports.read_csv_export(spark, f"{scratch}/in/*")
+    assert {(r.unique_key, r.city, r.agency_name) for r in found.collect()} == {("1", "Brooklyn", "two\nlines"), ("2", "Queens", None)}
+
+
+@pytest.mark.parametrize("name", ["plain", "two\nlines"])
+def test_one_large_file_is_cleaned_in_several_tasks(spark, scratch, name):
+    rows = raw_rows(spark, *[{"unique_key": str(k), "agency_name": name} for k in range(400)]).coalesce(1)
+    path = write_csv(rows, f"{scratch}/export", RAW_COLUMNS)
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    before = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        found = cleaned(exports.read_csv_export(spark, path)).select("unique_key", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(found) == 400 and len({r.task for r in found}) > 1

@@ -1,12 +1,15 @@
 """Request versions, the feed merge and the streaming jobs."""
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from requestlens.operators import versions
+from requestlens.operators import feed_history, versions
 from requestlens.plans import feed, feed_sql, inputs
 from requestlens.streaming import status_feed
 from tests.compare import assert_same_rows
+from tests.conftest import raw_frame
 
 
 def test_merge_is_idempotent_and_order_free(spark, small):
@@ -136,3 +139,33 @@ def test_a_much_copied_message_counts_once(spark, scratch):
     q.awaitTermination()
     (row,) = status_feed.status_table(spark, f"{scratch}/table").collect()
     assert (row.unique_key, row.messages, row.update_id, row.status) == ("A", 2, 2, "Closed")
+
+
+FEED = "update_id long, unique_key string, status string, closed_date string, resolution_action_updated_date string, received_at timestamp_ntz"
+
+
+def made_up_feed(spark, rows):
+    """Feed messages from (id, key, status, action day, day received), all in 2019, made up for the test."""
+    stamp = dt.datetime(2019, 1, 1)
+    return spark.createDataFrame(
+        [(i, k, s, None, a if a is None else (stamp + dt.timedelta(a)).strftime("%m/%d/%Y %I:%M:%S %p"), stamp + dt.timedelta(r)) for i, k, s, a, r in rows], FEED
+    )
+
+
+def test_later_messages_never_change_earlier_months(spark):
+    raw = raw_frame(spark, [{"created_date": "01/20/2019 09:00:00 AM"}, {"created_date": "05/20/2019 09:00:00 AM"}, {"created_date": "soon"}])
+    feed = made_up_feed(spark, [
+        (1, "1", " Assigned ", 20, 35), (2, "1", "CLOSED", 25, 95), (3, "1", None, 99, 100), (4, "1", "Open", 21, 96), (5, "9", "Open", 1, 2),
+    ])
+    found = sorted((str(r.first_month), str(r.last_month), r.known_status) for r in feed_history.status_at_month_end(raw, feed).collect())
+    assert found == [("2019-01-01", "2019-01-01", None), ("2019-02-01", "2019-03-01", "assigned"), ("2019-04-01", "2019-04-01", "closed")]
+
+
+def test_stays_count_from_the_first_of_equal_statuses(spark):
+    raw = raw_frame(spark, [{}])
+    feed = made_up_feed(spark, [
+        (3, "1", "open", 2, 9), (1, "1", "Open", 0, 1), (2, "1", "OPEN", 1, 1), (4, "1", "Closed", 4, 9), (4, "1", "Closed", 4, 9),
+        (5, "1", "Open", 4, 9), (6, "1", None, 5, 9), (7, "1", "Closed", None, 9), (8, "8", "Open", 1, 1), (9, "8", "Closed", 2, 2),
+    ])
+    found = {tuple(r) for r in feed_history.status_transitions(raw, feed).collect()}
+    assert found == {("NYPD", "open", "closed", 1, 96.0), ("NYPD", "closed", "open", 1, 0.0), (None, "open", "closed", 1, 24.0)}

@@ -1,6 +1,8 @@
 """Model laws: ridge against its closed form, metric formulas, tuned models
 against the mean predictor, tree summaries, reloads and the split."""
 
+import subprocess
+import sys
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from requestlens.operators import features, regression
 from requestlens.plans import inputs, models
+from requestlens.sources import tables
 
 
 def _train_arrays(run):
@@ -205,3 +208,58 @@ def test_linear_queries_train_no_trees(spark, small, scratch):
     run = models.prepare(spark, inputs.cleaned_requests(spark, small), scratch, "linear-only")
     assert set(models.tune(run, ["linear"]).tuned) == {"linear"}
     assert {d for d in run.ledger.done() if d.startswith("model:")} == {"model:linear"}
+
+
+def test_next_year_is_predicted_from_the_first_alone(spark, small):
+    cleaned = tables.with_creation_year(inputs.cleaned_requests(spark, small)).toPandas()
+    columns = ["agency", "borough", "complaint_type", "open_data_channel_type"]
+    train, test = cleaned[cleaned.creation_year == 2018], cleaned[cleaned.creation_year == 2019]
+    calendar = ["creation_month", "creation_day", "creation_hour"]
+    values = [(c, v) for c in columns for v in sorted(train[c].dropna().unique())]
+
+    def encoded(rows):
+        return np.column_stack([rows[calendar].to_numpy(float), *[(rows[c] == v).to_numpy(float) for c, v in values]])
+
+    x, y = encoded(train), train.time_to_resolve_in_hrs.to_numpy()
+    centred = x - x.mean(axis=0)
+    penalty = np.diag(0.1 / y.std() * x.var(axis=0))
+    weights = np.linalg.lstsq(centred.T @ centred / len(y) + penalty, centred.T @ (y - y.mean()) / len(y), rcond=None)[0]
+    predicted = (encoded(test) - x.mean(axis=0)) @ weights + y.mean()
+    found = {r.creation_month: r for r in models.next_year_backtest(spark, small).collect()}
+    assert found.keys() == set(test.creation_month)
+    for month, r in found.items():
+        mine = (test.creation_month == month).to_numpy()
+        hours = test.time_to_resolve_in_hrs.to_numpy()[mine]
+        assert r.requests == mine.sum() and np.isclose(r.mean_hours, hours.mean())
+        assert np.isclose(r.mean_predicted_hours, predicted[mine].mean(), rtol=1e-3)
+        assert np.isclose(r.rmse, np.sqrt(((predicted[mine] - hours) ** 2).mean()), rtol=1e-3)
+        assert np.isclose(r.baseline_rmse, np.sqrt(((y.mean() - hours) ** 2).mean()))
+
+
+FOREST_ON_CORES = """
+import sys
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import SparkSession, functions as F
+from requestlens.operators import regression
+spark = SparkSession.builder.master(f"local[{sys.argv[1]}]").config("spark.ui.enabled", "false").getOrCreate()
+rows = spark.range(3000, numPartitions=int(sys.argv[1])).select(
+    F.col("id").cast("string").alias("unique_key"), (F.col("id") % 24).alias("hour"), (F.col("id") % 7).alias("day"),
+    (F.xxhash64("id") % 50 + F.col("id") % 24).cast("double").alias("label"))
+train = regression.spread(VectorAssembler(inputCols=["hour", "day"], outputCol="features").transform(rows))
+model = regression.forest_estimator(num_trees=5).fit(train)
+print("metrics", *regression.regression_metrics(model.transform(train), "forest").select(F.round("rmse", 9), F.round("r2", 9)).first())
+"""
+
+
+def test_forests_are_equal_on_every_number_of_cores():
+    found = []
+    for cores in ("2", "4"):
+        run = subprocess.run([sys.executable, "-c", FOREST_ON_CORES, cores], capture_output=True, text=True, check=True)
+        found += [line for line in run.stdout.splitlines() if line.startswith("metrics")]
+    assert len(found) == 2 and found[0] == found[1]
+
+
+def test_more_rows_are_dealt_into_more_partitions(spark):
+    keys = spark.range(1000).select(F.col("id").cast("string").alias("unique_key"))
+    sizes = [regression.spread(keys.limit(n), rows_per_partition=50).rdd.getNumPartitions() for n in (100, 500, 1000)]
+    assert sizes == [8, 10, 20]
