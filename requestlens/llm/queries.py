@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from requestlens.llm import (
     byte_bpe,
+    collocations,
     fingerprints,
     language_id,
     language_model,
     packing,
+    page_text,
     quality,
     sharding,
     simhash_dedup,
     toxicity,
     vector_dedup,
+    whitening,
 )
 from requestlens.llm.tables import read_table
 
@@ -67,3 +70,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints over three words of all documents, and the groups within two bits."""
     return simhash_dedup.simhash_components(read_table(spark, folder, "documents"), shingle=3, radius=2)
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their 32 strongest components, scaled to unit variance."""
+    return whitening.whiten_embeddings(read_table(spark, folder, "embeddings"), components=32)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 closest phrases of each language in all documents."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents"), least=30, top=2000)
