@@ -15,8 +15,8 @@ from requestlens.llm.tables import stored
 
 LONGEST = 4
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
-SLICE_BYTES = 8_000_000  # text handled at once in a task
-BITMAP_BITS = 32_768  # of one value of bitmap_construct_agg
+SLICE_BYTES = 4_000_000  # text handled at once in a task
+RANGE_BITS = 16  # hashes are counted in ranges of this size
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
@@ -31,6 +31,11 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
         start = stop
 
 
+def _hashes(values: pa.Array) -> np.ndarray:
+    texts = values.to_numpy(zero_copy_only=False).astype(object)
+    return pd.util.hash_array(texts, categorize=False) if len(texts) else np.zeros(0, np.uint64)
+
+
 class _Words:
     """The words of some texts in order, as codes into a vocabulary, and which of them go on in the same piece."""
 
@@ -42,49 +47,96 @@ class _Words:
         words, text = words.filter(filled).dictionary_encode(), text.filter(filled).to_numpy()
         known = langs.dictionary_encode()
         self.langs, self.vocabulary = known.dictionary, words.dictionary
-        codes = words.indices.to_numpy().astype(np.int64)
+        codes = words.indices.to_numpy()
         cut = codes == pc.index(self.vocabulary, "\n").as_py()
         goes_on = np.zeros(len(codes), bool)
         goes_on[:-1] = ~cut[1:] & (text[1:] == text[:-1])
         self.codes, self.goes_on = codes[~cut], goes_on[~cut]
-        self.lang = known.indices.to_numpy().astype(np.int64)[text[~cut]]
-
-    def pair_buckets(self, bits: int) -> np.ndarray:
-        """A hash of language, word and next word, for every word that has a next one in its piece."""
-        def hashed(values):
-            return pd.util.hash_array(values.to_numpy(zero_copy_only=False).astype(object), categorize=False) if len(values) else np.zeros(0, np.uint64)
-
-        words, langs, at = hashed(self.vocabulary), hashed(self.langs), np.flatnonzero(self.goes_on)
-        mixed = (words[self.codes[at]] * np.uint64(0x9E3779B97F4A7C15) + words[self.codes[at + 1]]) * np.uint64(0xC2B2AE3D27D4EB4F) + langs[self.lang[at]]
-        return ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - bits)).astype(np.int64)
-
-
-def _pair_counts(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+        self.lang = known.indices.to_numpy()[text[~cut]]
+
+    def runs(self, frequent: np.ndarray | None, bits: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Starts and hashes of the runs of 2, 3, ... ``longest`` words whose shorter runs may all be frequent.
+
+        ``frequent`` is a bitmap over the hashes; without one, runs of two words are as far as it goes.
+        """
+        words = _hashes(self.vocabulary)
+        mixed, follows = _hashes(self.langs)[self.lang] + words[self.codes], self.goes_on
+        for size in range(2, longest + 1):
+            starts = np.flatnonzero(follows)
+            mixed[starts] = mixed[starts] * np.uint64(0x9E3779B97F4A7C15) + words[self.codes[starts + size - 1]]
+            bucket = ((mixed[starts] ^ (mixed[starts] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - bits)).astype(np.int64)
+            yield starts, bucket
+            if frequent is not None:
+                kept = np.zeros(len(follows) + 1, bool)
+                kept[starts] = frequent[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1
+                follows = kept[:-1] & kept[1:]
+
+
+def _run_counts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray | None, bits: int, size: int) -> Iterator[pa.RecordBatch]:
+    """How often each hash of a run of ``size`` words occurs: places in a range of hashes, and counts up to 255."""
     for batch in batches:
         for langs, texts in _slices(batch):
-            bucket, count = np.unique(_Words(langs, texts).pair_buckets(bits), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(count.astype(np.int64))], ["bucket", "n"])
+            *_, (_, bucket) = _Words(langs, texts).runs(frequent, bits, size)
+            bucket, count = np.unique(bucket, return_counts=True)
+            number, first = np.unique(bucket >> RANGE_BITS, return_index=True)
+            ends = np.append(first, len(bucket)).astype(np.int32)
+            places = pa.py_buffer((bucket & (1 << RANGE_BITS) - 1).astype(np.uint16)), pa.py_buffer(np.minimum(count, 255).astype(np.uint8))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(number.astype(np.int32)),
+                pa.Array.from_buffers(pa.binary(), len(number), [None, pa.py_buffer(2 * ends), places[0]]),
+                pa.Array.from_buffers(pa.binary(), len(number), [None, pa.py_buffer(ends), places[1]]),
+            ], ["number", "places", "counts"])
+
+
+def _frequent_places(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """A bitmap of each range of hashes, telling which occur ``least`` times or more (above 255: 255 times)."""
+    enough, totals = min(least, 255), {}
+    for batch in batches:
+        for number, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            total = totals.setdefault(number, np.zeros(1 << RANGE_BITS, np.uint8))
+            at = np.frombuffer(places, np.uint16)
+            total[at] = np.minimum(total[at].astype(np.uint16) + np.frombuffer(counts, np.uint8), enough)
+    for number, total in totals.items():
+        if (total == enough).any():
+            bits = np.packbits(total == enough, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([bits])], ["number", "bits"])
+
+
+def _frequent_runs(texts: DataFrame, least: int, bits: int) -> np.ndarray:
+    """A bitmap of the hashes of runs of two and three words that may occur ``least`` times or more."""
+    context, frequent = texts.sparkSession.sparkContext, np.zeros(1 << bits - 3, np.uint8)
+    for size in (2, 3):
+        known = context.broadcast(frequent) if size > 2 else None
+        counts = texts.mapInArrow(
+            lambda batches: _run_counts(batches, known and known.value, bits, size), "number int, places binary, counts binary"
+        )
+        found = counts.repartition("number").mapInArrow(lambda batches: _frequent_places(batches, least), "number int, bits binary")
+        more = frequent.copy()
+        for row in found.toLocalIterator():
+            start = row.number << RANGE_BITS - 3
+            more[start : start + (1 << RANGE_BITS - 3)] |= np.frombuffer(row.bits, np.uint8)
+        frequent = more
+        if known:
+            known.destroy()
+    return frequent
 
 
 def _window_counts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
     """Counts of the windows of up to four words that start at each word, padded with nulls.
 
-    A window ends with its piece, and before a pair of words that is rare everywhere.
+    A window ends with its piece, and before a word that makes it too rare.
     """
     for batch in batches:
         for langs, texts in _slices(batch):
             found = _Words(langs, texts)
-            bucket, at = found.pair_buckets(bits), np.flatnonzero(found.goes_on)
-            linked = np.zeros(len(found.codes) + LONGEST, bool)
-            linked[at] = frequent[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1
-            codes = np.concatenate([found.codes, np.full(LONGEST, -1)])
-            size, inside = len(found.vocabulary) + 1, np.ones(len(found.codes), bool)
-            columns, key = [], found.lang
-            for lead in range(LONGEST):  # the word itself, then the words that follow it
-                if lead:
-                    inside = inside & linked[lead - 1 : lead - 1 + len(inside)]
-                column = np.where(inside, codes[lead : lead + len(inside)], -1)
-                key = np.unique(key * size + column + 1, return_inverse=True)[1]
+            size = len(found.vocabulary) + 1
+            columns, key = [found.codes], found.lang.astype(np.int64) * size + found.codes + 1
+            for lead, (starts, bucket) in enumerate(found.runs(frequent, bits, LONGEST), 1):
+                if lead < LONGEST - 1:
+                    starts = starts[(frequent[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1).astype(bool)]
+                column = np.full(len(found.codes), -1, np.int32)
+                column[starts] = found.codes[starts + lead]  # the word that many places ahead
+                key = np.unique(key, return_inverse=True)[1] * size + column + 1
                 columns.append(column)
             _, first, count = np.unique(key, return_index=True, return_counts=True)
             words = [found.vocabulary.take(pa.array(c[first], mask=c[first] < 0)) for c in columns]
@@ -93,31 +145,17 @@ def _window_counts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, bits
             )
 
 
-def _frequent_pairs(texts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A bitmap of 2^``bits`` hashes of word pairs that may occur ``least`` times or more."""
-    counts = texts.mapInArrow(lambda batches: _pair_counts(batches, bits), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    place = F.col("bucket") + 1  # Spark numbers the bits of its bitmaps from 1
-    maps = counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(place).alias("number")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    frequent = np.zeros(max(2**bits, BITMAP_BITS) // 8, np.uint8)
-    for row in maps.toLocalIterator():
-        start = (row.number - 1) * BITMAP_BITS // 8
-        frequent[start : start + BITMAP_BITS // 8] = np.frombuffer(row.bits, np.uint8)
-    return frequent
-
-
 def phrase_counts(documents: DataFrame, least: int = 30, filter_bits: int = 28) -> DataFrame:
     """``lang``, ``words`` and ``n`` of every phrase of up to four words found at least ``least`` times; all words for an empty phrase.
 
     Only the longest window at each word is counted, padded at the end of its
     piece. ROLLUP then sums the windows to the counts of their first three, two
-    and one words. Windows are cut first at pairs of words that are too rare for
-    any phrase to hold; a bitmap of fixed size, 32 MB by default, tells which.
-    Pairs that share a bit only leave some windows longer, and change no count.
+    and one words. Windows are cut before two or three words that are too rare
+    together for any phrase to hold; a bitmap of fixed size, 32 MB by default, tells
+    which. Runs that share a bit only leave some windows longer, and change no count.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, least, filter_bits))
+    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_runs(texts, least, filter_bits))
     schema = f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long"
     windows = texts.mapInArrow(lambda batches: _window_counts(batches, frequent.value, filter_bits), schema)
     longest = windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))

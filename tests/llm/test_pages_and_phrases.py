@@ -97,7 +97,7 @@ def test_whitened_embeddings_by_plain_covariance(spark):
         assert whitening.whiten_embeddings(none).count() == 0
 
 
-@pytest.mark.parametrize("filter_bits", [3, 20])
+@pytest.mark.parametrize("filter_bits", [16, 20])
 def test_collocations_match_sql(spark, scratch, filter_bits):
     rng = random.Random(4)
     words = ["New", "york", "city", "hall", "of", "the", "é", "\xa0x"]
