@@ -26,7 +26,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Unicode's white space, which \s means in the pattern.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-CACHED = 300_000
+#: Letters that the pattern never parts.
+LATIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ÿ]+"
+CACHED = 1_000_000
+LONGEST_KEPT = 32  # characters of a chunk; with that bound, full caches take under 400 MB
 WORD_BITS = 8
 
 
@@ -62,7 +65,7 @@ class RankQueue:
 
 
 class ByteBPE(dict):
-    """Encoder and decoder for one table of ranks; as a dict, it keeps the ids of chunks it has seen."""
+    """Encoder and decoder for one table of ranks; as a dict, it keeps the ids of short chunks it has seen."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         import re
@@ -76,7 +79,7 @@ class ByteBPE(dict):
         self.split = regex.compile(pattern).findall
         # Where the pattern is the usual one, no match crosses from text into white space, so chunks stand alone.
         self.chunks = re.compile(CHUNK).findall if pattern == PATTERN else lambda text: [text]
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.latin = re.compile(LATIN_WORD if pattern == PATTERN else r"(?!)").fullmatch
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """The ids of one piece."""
@@ -108,19 +111,18 @@ class ByteBPE(dict):
         return tuple(parts)
 
     def __missing__(self, chunk: str) -> tuple[int, ...]:
-        found: list[int] = []
-        for piece in self.split(chunk):
-            known = self.pieces.get(piece)
-            if known is None:
-                known = self.merge(piece.encode("utf-8"))
-                if len(self.pieces) < CACHED:
-                    self.pieces[piece] = known
-            found += known
-        ids = tuple(found)
-        if len(self) < CACHED:
+        if self.latin(chunk):  # one piece
+            ids = self.merge(chunk.encode("utf-8"))
+        else:
+            ids = tuple(chain.from_iterable(map(self.piece, self.split(chunk))))
+        if len(chunk) <= LONGEST_KEPT and len(self) < CACHED:
             self[chunk] = ids
         return ids
 
+    def piece(self, piece: str) -> tuple[int, ...]:
+        """The ids of one match of the pattern; those of Latin words are kept under the chunk they are."""
+        return self[piece] if self.latin(piece) else self.merge(piece.encode("utf-8"))
+
     def encode(self, text: str) -> np.ndarray:
         return np.fromiter(chain.from_iterable(map(self.__getitem__, self.chunks(text))), np.int32)
 
