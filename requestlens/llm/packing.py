@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_CACHE = 400_000
+LONGEST_KEPT = 64  # bytes
+LAST_LATIN = "\u017f"
 SEQUENCES_PER_TASK = 33  # bits
 
 PACKED_SCHEMA = (
@@ -61,34 +63,53 @@ class OpenSequences:
         return sequence, self.capacity - free
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself where it prints, else one from 256 on."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in prints]
+    return {b: chr(b) for b in prints} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class WordTokens(dict):
-    """Token ids of white-space-free chunks, as little-endian 32-bit integers; the first ones seen are kept."""
+    """Token ids of white-space-free chunks, as little-endian 32-bit integers; the first short ones seen are kept."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-
-    def whole(self, text: bytes) -> bytes:
-        ids = self.tokenizer.encode(text.decode("utf-8"), add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in ids)
-
-    def __missing__(self, word: bytes) -> bytes:
-        letters = word.rstrip(b".,;:!?&$#%*|")
-        if letters.isalpha() and len(letters) < len(word) and word.isascii():
-            found = self[letters] + self[word[len(letters) :]]
+        self.merge, self.letters = self.tokenizer.model.tokenize, byte_letters()
+
+    def whole(self, text: str) -> bytes:
+        return b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def word(self, letters: str) -> bytes:
+        """The ids of one word. Latin letters are one pre-token, so only the merges are left to do."""
+        lower = letters.lower()
+        if not lower.isalpha() or max(lower) > LAST_LATIN:
+            return self.whole(letters)
+        if not lower.isascii():
+            lower = lower.encode("utf-8").decode("latin-1").translate(self.letters)
+        return b"".join(token.id.to_bytes(4, "little") for token in self.merge(lower))
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        text = chunk.decode("utf-8")
+        letters = text.rstrip(".,;:!?&$#%*|")
+        if letters.isalpha():
+            found = self.word(letters)
+            if len(letters) < len(text):
+                found += self[text[len(letters) :].encode()]
         else:
-            found = self.whole(word)
-        if len(self) < WORD_CACHE:
-            self[word] = found
+            found = self.whole(text)
+        if len(chunk) <= LONGEST_KEPT and len(self) < WORD_CACHE:
+            self[chunk] = found
         return found
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text. The tokenizer drops white space and never joins what it parts,
         so chunks can be looked up one by one; only its special tokens need the text as it is."""
         if b"<|" in text:
-            return self.whole(text)
+            return self.whole(text.decode("utf-8"))
         return b"".join(map(self.__getitem__, (text.lower() if text.isascii() else text).split()))
 
 
