@@ -149,7 +149,8 @@ def edit_sensitivity(documents: DataFrame, rule: Syncmers = Syncmers()) -> DataF
     """Find the anchors of every document and of a half-replaced copy of it, and compare them.
 
     The copy's last ``floor(n_chars / 2)`` characters are replaced by the first
-    as many of the next document by descending ``doc_id``. A null text counts
+    as many of the next document by descending ``doc_id``. Fingerprints hold all
+    distinct anchor hashes, so likeness can be told from them. A null text counts
     as empty; repeated ids and rows each keep their own row.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -165,8 +166,8 @@ def edit_sensitivity(documents: DataFrame, rule: Syncmers = Syncmers()) -> DataF
         "doc_id",
         length.cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        as_text(digest("text_hashes", rule.size)).alias("fingerprint"),
-        as_text(digest("edited_hashes", rule.size)).alias("edited_fingerprint"),
+        as_text(F.sort_array("text_hashes")).alias("fingerprint"),
+        as_text(F.sort_array("edited_hashes")).alias("edited_fingerprint"),
         likeness(F.col("text_hashes"), F.col("edited_hashes")).alias("near_edited"),
         likeness(F.col("text_hashes"), F.col("next_text_hashes")).alias("near_next"),
         F.col("text_anchors").alias("anchors"),

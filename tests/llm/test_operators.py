@@ -96,6 +96,8 @@ def test_anchors_locate_a_changed_passage_of_a_long_text(spark):
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
     one, two = fingerprints.edit_sensitivity(docs).orderBy("doc_id").collect()
     assert 0.99 < one.near_next < 1 and one.near_next == two.near_next
+    hashes = [{r.fingerprint[i : i + 8] for i in range(0, len(r.fingerprint), 8)} for r in (one, two)]
+    assert np.isclose(one.near_next, len(hashes[0] & hashes[1]) / len(hashes[0] | hashes[1]))
     differing = {tuple(a) for a in one.anchors} ^ {tuple(a) for a in two.anchors}
     assert len(differing) > 30 and all(8996 < at < 9050 for at, _ in differing)
 
