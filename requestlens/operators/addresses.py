@@ -32,26 +32,23 @@ def _similar_addresses(addresses: DataFrame, edits: int) -> DataFrame:
     address lists its own parts, and where parts of another may lie in it; only
     addresses that share a part are compared.
     """
-    parts = edits + 1
-    block, text = ["zip", "numbers"], F.col("address")
-    base = addresses.select("node", *block, "address", F.length("address").alias("size")).withColumn(
+    parts, text = edits + 1, F.col("address")
+    base = addresses.select("zip", "numbers", "address", F.length("address").alias("size")).withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.lit(edits)))
     )
+    start = F.floor(F.col("part") * F.col("size") / parts).cast("int")
+    length = F.floor((F.col("part") + 1) * F.col("size") / parts).cast("int") - start
 
-    def bounds(size):
-        start = F.floor(F.col("part") * size / parts).cast("int")
-        return start, F.floor((F.col("part") + 1) * size / parts).cast("int") - start
+    def key(piece):
+        return F.xxhash64("numbers", "part", "size", piece).alias("key")  # equal hashes are compared below
 
-    start, length = bounds(F.col("size"))
-    listed = base.select(F.col("node").alias("a"), *block, "part", "size", text.alias("other"), F.substring(text, start + 1, length).alias("piece"))
-    search = base.withColumn("shorter", F.explode(F.sequence(F.lit(0), F.lit(edits)))).withColumn("size", F.col("size") - F.col("shorter"))
-    search = search.withColumn("shift", F.explode(F.sequence(F.lit(-edits), F.lit(edits)))).where("size >= 0")
-    start, length = bounds(F.col("size"))
-    search = search.where(start + F.col("shift") >= 0)
-    pieces = search.select(F.col("node").alias("b"), *block, "part", "size", "address", F.substring(text, start + 1 + F.col("shift"), length).alias("piece"))
-    near = F.levenshtein("address", "other", edits) >= 0
-    found = listed.join(pieces.hint("merge"), [*block, "part", "size", "piece"]).where((F.col("a") != F.col("b")) & near)
-    return found.select("a", "b").distinct()
+    listed = base.select("zip", key(F.substring(text, start + 1, length)), "numbers", "address")
+    search = base.withColumn("size", F.explode(F.sequence(F.greatest(F.col("size") - edits, F.lit(0)), F.col("size"))))
+    search = search.withColumn("from", F.explode(F.sequence(F.greatest(start - edits, F.lit(0)), start + edits)))
+    pieces = search.select("zip", key(F.substring(text, F.col("from") + 1, length)), F.col("numbers").alias("own"), F.col("address").alias("other"))
+    near = (F.col("numbers") == F.col("own")) & (F.col("address") != F.col("other")) & (F.levenshtein("address", "other", edits) >= 0)
+    found = listed.join(pieces.hint("merge"), ["zip", "key"]).where(near)
+    return found.select(F.struct("zip", "address").alias("a"), F.struct("zip", F.col("other").alias("address")).alias("b")).distinct()
 
 
 def address_matches(raw: DataFrame, edits: int = 2) -> DataFrame:
