@@ -6,10 +6,11 @@ has an odd product with v. Up to ``radius`` differing bits always leave some v
 that is orthogonal to all of theirs; in that table both fingerprints are equal.
 So every pair within the radius meets in some table, without exception.
 
-Fingerprints that meet others are then linked exactly: two of them lie within
-the radius if and only if their surroundings of half the radius share a point.
-That takes a fixed number of rows per fingerprint, however many lie together,
-where comparing a table's groups pair by pair would take their square.
+The fingerprints of a bucket are compared exactly, and each is linked to the
+smallest one of its group there, so a bucket costs rows in proportion to its
+size, not to its pairs. In a crowded bucket, two members are linked where their
+surroundings of half the radius share a point. Only the bits that the table
+leaves out can differ there, so the rows of each member stay bounded.
 """
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from requestlens.llm.components import connected_components
-from requestlens.llm.tables import stored
+from requestlens.llm.tables import local_groups, stored
+from requestlens.operators.components import connected_components
 
 BITS = 64
 SEED = 42
+CROWD = 64
 
 
 def signed(value: int) -> int:
@@ -72,31 +74,72 @@ def covering_masks(radius: int) -> list[int]:
     return [sum(1 << i for i, m in enumerate(of_bit) if (m & v).bit_count() % 2) for v in range(1, vectors + 1)]
 
 
-def links_within(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """Links ``a``, ``b`` among distinct ``fingerprint`` values that connect exactly those reachable in steps of
-    ``radius`` or fewer differing bits. The surroundings hold 65 points for a radius of 1 or 2, 2081 for 3 or 4."""
-    tables = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(signed(m))) for m in covering_masks(radius)])
-    keyed = fingerprints.select("fingerprint", F.posexplode(tables).alias("at", "key"))
-    crowded = keyed.groupBy("at", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    met = stored(keyed.join(crowded, ["at", "key"]).select("fingerprint").distinct(), "met_fingerprints")
+def bucket_meetings(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """``mask``, ``key``, ``fingerprint`` and the bucket's size ``n``, for each bucket of each table that holds several.
+
+    The join deals a bucket over up to 64 salts, so that a crowded one is spread over many tasks.
+    """
+    masks = F.array(*[F.lit(signed(m)) for m in covering_masks(radius)])
+    keyed = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select(
+        "*",
+        F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"),
+        F.pmod(F.xxhash64("fingerprint"), F.lit(64)).cast("int").alias("salt"),
+    )
+    sizes = keyed.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n"), F.expr("bit_or(shiftleft(1L, salt))").alias("salts"))
+    used = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda salt: F.getbit("salts", salt) == 1)
+    shared = sizes.where("n > 1").select("mask", "key", "n", F.explode(used).alias("salt"))
+    return keyed.join(shared.hint("merge"), ["mask", "key", "salt"]).drop("salt")
+
+
+def compared_links(buckets: DataFrame, radius: int) -> DataFrame:
+    """Links ``a``, ``b`` from comparing all members of each bucket, which must be small."""
+
+    @pandas_udf("array<long>")
+    def hubs(members: pd.Series) -> pd.Series:
+        """For each member, the first one of the bucket that it reaches."""
+        values = np.concatenate(members.to_numpy())
+        sizes = members.str.len().to_numpy()
+        bucket = np.repeat(np.arange(len(sizes)), sizes)
+        near = [np.empty((2, 0), np.int64)]
+        for lag in range(1, sizes.max()):
+            close = np.bitwise_count((values[lag:] ^ values[:-lag]).view(np.uint64)) <= radius
+            i = np.flatnonzero(close & (bucket[lag:] == bucket[:-lag]))
+            near.append(np.stack([i, i + lag]))
+        i, j = np.concatenate(near, axis=1)
+        return pd.Series(np.split(values[local_groups(len(values), i, j)], np.cumsum(sizes)[:-1]))
+
+    members = buckets.groupBy("mask", "key").agg(F.collect_list("fingerprint").alias("a"))
+    return members.select("a", hubs("a").alias("b")).select(F.inline(F.arrays_zip("a", "b")))
+
+
+def surrounding_links(buckets: DataFrame, radius: int) -> DataFrame:
+    """Links ``a``, ``b`` from the points around each member that lie in its bucket.
+
+    For a radius of 1 or 2 at most 65 fingerprints share a point, for 3 or 4 at most 2081.
+    """
     near, far = radius // 2, (radius + 1) // 2
     flips = [signed(sum(1 << i for i in c)) for size in range(far + 1) for c in combinations(range(BITS), size)]
-    around = met.select("fingerprint", F.explode(F.array(*map(F.lit, flips))).alias("flip")).select(
-        "fingerprint",
-        F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"),
-        (F.bit_count("flip") <= near).alias("close"),
-    )
-    hubs = around.groupBy("point").agg(
-        F.min(F.when(F.col("close"), F.col("fingerprint"))).alias("hub"), F.count(F.lit(1)).alias("n")
+    around = buckets.select("mask", "fingerprint", F.explode(F.array(*map(F.lit, flips))).alias("flip"))
+    points = around.where(F.col("flip").bitwiseAND(F.col("mask")) == 0).groupBy(
+        "mask", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point")
     )
-    hubs = hubs.where("n > 1 and hub is not null")
-    return around.join(hubs, "point").select(F.col("fingerprint").alias("a"), F.col("hub").alias("b")).where("a <> b")
+    closest = F.min(F.when(F.bit_count("flip") <= near, F.col("fingerprint")))
+    shared = points.agg(closest.alias("b"), F.collect_list("fingerprint").alias("members")).where("b is not null and size(members) > 1")
+    return shared.select(F.explode("members").alias("a"), "b")
+
+
+def links_within(fingerprints: DataFrame, radius: int, crowd: int = CROWD) -> DataFrame:
+    """Links ``a``, ``b`` among distinct ``fingerprint`` values that connect exactly those reachable in steps of
+    ``radius`` or fewer differing bits. Buckets of more than ``crowd`` fingerprints aren't compared member by member."""
+    met = stored(bucket_meetings(fingerprints, radius), "bucket_meetings")
+    links = compared_links(met.where(F.col("n") <= crowd), radius).union(surrounding_links(met.where(F.col("n") > crowd), radius))
+    return links.where("a <> b")
 
 
 def near_duplicate_groups(signed_rows: DataFrame, radius: int) -> DataFrame:
     """``fingerprint`` and ``component`` (some fingerprint of its group) for every distinct fingerprint."""
     distinct = signed_rows.select("fingerprint").distinct()
-    found = connected_components(links_within(distinct, radius))
+    found = connected_components(links_within(distinct, radius)).hint("merge")
     joined = distinct.join(found, distinct.fingerprint == found.node, "left")
     return joined.select("fingerprint", F.coalesce("component", "fingerprint").alias("component"))
 
@@ -110,11 +153,11 @@ def simhash_components(documents: DataFrame, shingle: int = 3, radius: int = 2)
     """
     rows = stored(documents.select("doc_id", fingerprint("text", shingle).alias("fingerprint")), "simhashes")
     groups = near_duplicate_groups(rows, radius)
-    lowest = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")).join(groups, "fingerprint")
+    lowest = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")).join(groups.hint("merge"), "fingerprint")
     lowest = stored(lowest, "simhash_groups")
     smallest = lowest.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    members = lowest.join(smallest, "component").select("fingerprint", "component_id")
-    return rows.join(members, "fingerprint").select(
+    members = lowest.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return rows.join(members.hint("merge"), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
@@ -125,10 +168,12 @@ def drop_near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2
     The one of the smallest ``doc_id`` stays (nulls last); of rows that repeat
     it, one.
     """
-    row, sign = "__row", "__fingerprint"
-    kept = documents.withColumn(sign, fingerprint("text", shingle)).withColumn(row, F.monotonically_increasing_id())
+    kept = documents.select(
+        F.struct("*").alias("document"), fingerprint("text", shingle).alias("fingerprint"), F.monotonically_increasing_id().alias("row")
+    )
     kept = stored(kept, "signed_documents")
-    rows = kept.select(F.col(sign).alias("fingerprint"), F.struct(F.col("doc_id").isNull(), "doc_id", row).alias("rank"))
+    rows = kept.select("fingerprint", F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row").alias("rank"))
     firsts = rows.groupBy("fingerprint").agg(F.min("rank").alias("rank"))
-    firsts = firsts.join(near_duplicate_groups(rows, radius), "fingerprint").groupBy("component").agg(F.min("rank").alias("rank"))
-    return kept.join(firsts.select(F.col(f"rank.{row}").alias(row)), row, "left_semi").drop(row, sign)
+    groups = near_duplicate_groups(rows, radius).hint("merge")
+    firsts = firsts.join(groups, "fingerprint").groupBy("component").agg(F.min("rank").alias("rank"))
+    return kept.join(firsts.select("rank.row").hint("merge"), "row", "left_semi").select("document.*")

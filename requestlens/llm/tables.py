@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +42,15 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, rows:
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(picked), "doc_id").select("text", "label").limit(rows)
+
+
+def local_groups(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The lowest place that each of ``size`` places reaches over the pairs."""
+    lowest = np.arange(size)
+    while True:
+        before = lowest.copy()
+        np.minimum.at(lowest, i, lowest[j])
+        np.minimum.at(lowest, j, lowest[i])
+        lowest = lowest[lowest]
+        if np.array_equal(before, lowest):
+            return lowest

@@ -15,9 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from requestlens.llm.components import connected_components
 from requestlens.llm.cover_tree import close_pairs, distances
-from requestlens.llm.tables import stored
+from requestlens.llm.tables import local_groups, stored
+from requestlens.operators.components import connected_components
 
 MAX_PIVOTS = 512
 
@@ -29,18 +29,6 @@ def unit_vectors(embeddings: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def local_groups(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The lowest place that each of ``size`` places reaches over the pairs."""
-    lowest = np.arange(size)
-    while True:
-        before = lowest.copy()
-        np.minimum.at(lowest, i, lowest[j])
-        np.minimum.at(lowest, j, lowest[i])
-        lowest = lowest[lowest]
-        if np.array_equal(before, lowest):
-            return lowest
-
-
 def linked_vectors(distinct: DataFrame, least_cosine: float, block_rows: int, rows_per_pivot: int) -> DataFrame:
     """``id``, ``links`` and ``hub`` parts of distinct vectors: ``label``, ``embedding``, ``id``, ``copies``."""
     kinds = distinct.withColumn("size", F.size("embedding"))

@@ -7,10 +7,12 @@ import base64
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from requestlens.llm import (
@@ -26,6 +28,7 @@ from requestlens.llm import (
     toxicity,
     vector_dedup,
 )
+from requestlens.llm.tables import local_groups
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
 ODD = [None, "", " ", "\n\t", "a", "x" * 30_000, "naïve Ünï ǰ J̌", "don't  stop\x85now\x1c!", "<|endoftext|> A b", "日本語のテキスト", "12 34", "!?"]
@@ -271,16 +274,65 @@ def test_languages_by_held_out_texts(docs, empty):
     assert language_id.identify_languages(empty).count() == 0
 
 
-def test_simhash_groups_by_brute_force(docs, empty):
-    rows = simhash_dedup.simhash_components(docs).collect()
-    values = [int(r.fingerprint, 16) for r in rows]
-    lowest = [r.doc_id for r in rows]
-    for _ in rows:
-        lowest = [min(m for m, w in zip(lowest, values, strict=True) if (v ^ w).bit_count() <= 2) for v in values]
-    assert [r.component_id for r in rows] == lowest
+def plain_simhash(text, shingle=3):
+    """The fingerprint bit by bit, as an unsigned number."""
+    lowered = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+    words = [w for w in re.split("[\x20\x09-\x0d]+", lowered) if w]
+    parts = [" ".join(words[i : i + shingle]) for i in range(max(1, len(words) - shingle + 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(p.encode(), seed=42) for p in parts]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def reached(values, radius):
+    """For each value, the lowest place of its group, by comparing all pairs again and again."""
+    lowest = list(range(len(values)))
+    while True:
+        before = lowest
+        lowest = [min(m for m, w in zip(before, values, strict=True) if (v ^ w).bit_count() <= radius) for v in values]
+        if lowest == before:
+            return lowest
+
+
+def test_simhash_groups_by_brute_force(spark, texts, empty):
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, row string")
+    values = [plain_simhash(t) for t in texts]
+    lowest = reached(values, 2)
+    rows = sorted(simhash_dedup.simhash_components(docs).collect())
+    assert [(r.doc_id, r.fingerprint, r.component_id) for r in rows] == [(i, f"{v:016x}", m) for i, (v, m) in enumerate(zip(values, lowest, strict=True))]
     kept = simhash_dedup.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and kept.count() == len(set(lowest))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(lowest)
     assert simhash_dedup.simhash_components(empty).count() == 0
+    assert simhash_dedup.drop_near_duplicates(empty).count() == 0
+
+
+def test_repeated_ids_keep_a_row_each(docs):
+    assert simhash_dedup.simhash_components(docs).count() == docs.count()
+
+
+@pytest.mark.parametrize("radius, crowd", [(1, 64), (2, 64), (2, 1), (3, 64), (3, 5), (4, 1)])
+def test_bucket_links_connect_what_all_pairs_do(spark, radius, crowd):
+    """Small and crowded buckets both give the groups of a comparison of all pairs."""
+    draw = random.Random(radius)
+    values = {0, (1 << 64) - 1}
+    for _ in range(12):
+        value = draw.getrandbits(64)
+        for _ in range(12):
+            values.add(value)
+            value ^= sum(1 << b for b in draw.sample(range(64), draw.randint(1, radius + 2)))
+    values = sorted(values)
+    place = {simhash_dedup.signed(v): i for i, v in enumerate(values)}
+    frame = spark.createDataFrame([(v,) for v in place], "fingerprint long")
+    links = [(place[r.a], place[r.b]) for r in simhash_dedup.links_within(frame, radius, crowd).distinct().collect()]
+    groups = local_groups(len(values), np.array([a for a, _ in links], int), np.array([b for _, b in links], int))
+    assert groups.tolist() == reached(values, radius)
+
+
+def test_crowded_bucket_is_dealt_over_salts(spark):
+    crowd = spark.range(5000).select((F.col("id") * 2).alias("fingerprint"))
+    met = simhash_dedup.bucket_meetings(crowd, 2)
+    keys = [p for p in met._jdf.queryExecution().executedPlan().toString().split("\n") if "hashpartitioning(mask" in p and "salt" in p]
+    assert len(keys) >= 2
+    assert met.groupBy("mask", "key").agg(F.count("*").alias("found"), F.max("n").alias("n")).where("found <> n").count() == 0
 
 
 def test_covering_tables_miss_no_close_pair(spark):
