@@ -14,8 +14,10 @@ a snapshot so that reads merge only the batches written since.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from requestlens.functions import dates
@@ -76,7 +78,7 @@ def _log_writer(table_dir: str, keys: list[str], compact_every: int | None):
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(f"{table_dir}/log")
         )
-        if compact_every and (batch_id + 1) % compact_every == 0:
+        if compact_every and (batch_id + 1) % compact_every == 0 and _tail_outgrew_snapshot(batch.sparkSession, table_dir):
             compact(batch.sparkSession, table_dir, keys)
     return write
 
@@ -88,9 +90,9 @@ def start_upsert(aggregated: DataFrame, table_dir: str, checkpoint: str, keys: l
 
     Each micro-batch lands in its own ``batch_id`` partition of the table's
     change log; a replayed batch overwrites its partition. After every
-    ``compact_every`` batches the log is folded into a snapshot, so reads
-    stay bounded by the batches since; a replayed batch rewrites the same
-    snapshot.
+    ``compact_every`` batches the log is folded into a new snapshot if it has
+    gained as many rows as the last snapshot holds. So a read merges about twice the
+    table at most, and a large table is not rewritten for a few changes.
     """
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -114,27 +116,35 @@ def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
 def _snapshots(spark: SparkSession, table_dir: str, schema) -> DataFrame | None:
     """Compacted snapshots, partitioned by ``upto`` (the last batch each covers)."""
     try:
-        return spark.read.schema(schema.add("upto", "bigint")).parquet(f"{table_dir}/snapshots")
-    except Exception:
+        return spark.read.schema(schema.add("upto", T.LongType())).parquet(f"{table_dir}/snapshots")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def read_upsert_table(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
-    """The current table: the newest snapshot merged with the batches written after it.
+def _snapshot_and_tail(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, DataFrame]:
+    """The newest snapshot, if there is one, and the log's batches after it.
 
-    Batches already folded into the snapshot are pruned by partition filter,
-    so a read merges only the log's tail.
+    Batches already folded into the snapshot are pruned by partition filter.
     """
     log = spark.read.parquet(f"{table_dir}/log")
-    value_schema = log.drop("batch_id").schema
-    snaps = _snapshots(spark, table_dir, value_schema)
-    upto_row = snaps.agg(F.max("upto")).first() if snaps is not None else None
-    upto = upto_row[0] if upto_row is not None else None
+    snaps = _snapshots(spark, table_dir, log.drop("batch_id").schema)
+    upto = snaps.agg(F.max("upto")).first()[0] if snaps is not None else None
     if upto is None:
-        return latest_rows(log, keys)
-    base = snaps.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
-    tail = log.where(F.col("batch_id") > upto)
-    return latest_rows(base.unionByName(tail), keys)
+        return None, log
+    return snaps.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id"), log.where(F.col("batch_id") > upto)
+
+
+def _tail_outgrew_snapshot(spark: SparkSession, table_dir: str) -> bool:
+    snapshot, tail = _snapshot_and_tail(spark, table_dir)
+    return snapshot is None or tail.count() >= snapshot.count()
+
+
+def read_upsert_table(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
+    """The current table: the newest snapshot merged with the batches written after it."""
+    snapshot, tail = _snapshot_and_tail(spark, table_dir)
+    return latest_rows(tail if snapshot is None else snapshot.unionByName(tail), keys)
 
 
 def compact(spark: SparkSession, table_dir: str, keys: list[str]) -> int | None:

@@ -70,6 +70,19 @@ def test_stream_restart_neither_loses_nor_repeats(spark, small, scratch):
     assert_same_rows(status_feed.status_table(spark, table), small, feed_sql.STREAM_STATUS_UPDATES_SQL)
 
 
+def test_a_few_changes_do_not_rewrite_the_snapshot(spark, scratch):
+    write = status_feed._log_writer(f"{scratch}/table", ["k"], 1)
+    batches = [[(k, 0) for k in range(6)], [(1, 1)], [(2, 2), (6, 2)], [(k, 3) for k in range(3)]]
+    covered = []
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # the second write replays the batch
+            write(spark.createDataFrame(rows, "k int, v int"), number)
+            covered.append(spark.read.parquet(f"{scratch}/table/snapshots").agg(F.max("upto")).first()[0])
+    assert covered == [0, 0, 0, 0, 0, 0, 3, 3]
+    found = dict(map(tuple, status_feed.read_upsert_table(spark, f"{scratch}/table", ["k"]).collect()))
+    assert found == {0: 3, 1: 3, 2: 3, 3: 0, 4: 0, 5: 0, 6: 2}
+
+
 def test_hourly_closures_stream_matches_batch(spark, small):
     assert_same_rows(feed.stream_hourly_closures(spark, small), small, feed_sql.STREAM_HOURLY_CLOSURES_SQL)
 
