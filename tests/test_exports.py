@@ -63,7 +63,7 @@ def test_deliveries_may_come_in_any_order(spark):
         raw_rows(spark, {"unique_key": "2", "agency": "BBB", **moments[1]}, {"unique_key": "3"}),
     ]
     for order in list(permutations(deliveries))[::2]:
-        stored = None
+        stored = []
         for delivery in (*order, order[0]):
             stored = exports.merge_delivery(spark, delivery, Taxonomy.default(), ZipRanges.default(), stored)
         table = exports.refreshed_requests(spark, stored)
@@ -72,6 +72,23 @@ def test_deliveries_may_come_in_any_order(spark):
         assert table.count() == 2
 
 
+def test_a_small_delivery_leaves_large_parts_alone(spark):
+    later = {"resolution_action_updated_date": "03/06/2019 09:00:00 AM"}
+
+    def merge(stored, *changes):
+        return exports.merge_delivery(spark, raw_rows(spark, *changes), Taxonomy.default(), ZipRanges.default(), stored)
+
+    first = merge([], *[{"unique_key": str(k)} for k in range(8)])
+    second = merge(first, {"unique_key": "1", "agency": "BBB", **later}, {"unique_key": "2", "closed_date": None, **later})
+    assert len(second) == 2 and second[0] == first[0]
+    third = merge(second, {"unique_key": "8"}, {"unique_key": "1"})
+    assert len(third) == 2 and third[0] == first[0] and third[1] != second[1]
+    found = {r.unique_key: r.agency for r in exports.refreshed_requests(spark, third).collect()}
+    assert found == {"0": "AAA", "1": "BBB", **{str(k): "AAA" for k in range(3, 9)}}
+    whole = merge(third, *[{"unique_key": str(k)} for k in range(20)])
+    assert len(whole) == 1 and exports.refreshed_requests(spark, whole).count() == 19
+
+
 def test_afternoon_closing_counts_only_in_the_full_reading(spark):
     rows = raw_rows(spark, {"unique_key": "1"}, {"unique_key": "2", "closed_date": "03/05/2019 02:00:00 PM"})
     complete = cleaning.complete_listed_requests(rows, Taxonomy.default(), ZipRanges.default())
