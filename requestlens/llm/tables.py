@@ -34,11 +34,16 @@ def fold(key: Column | str, folds: int) -> Column:
 def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, rows: int) -> DataFrame:
     """``text`` and ``label`` of at most ``rows`` documents that ``labels`` marks 0 or 1 in ``column``.
 
-    The ids are picked by hash from the labels alone, so only their texts are
-    joined. An id labelled more than once counts as 1 if any label says so.
+    The ids with the lowest hashes are picked from the labels alone, so only their
+    texts are joined. A threshold on the hash first leaves little more than ``rows``
+    of them to sort, however many labels there are. An id labelled more than once
+    counts as 1 if any label says so.
     """
     known = labels.where(F.col(column).isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
+    share = (1.1 * rows + 1000) / max(known.count(), 1)
+    if share < 1:
+        known = known.where(F.xxhash64("doc_id") < int((2 * share - 1) * 2**63))
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(picked), "doc_id").select("text", "label").limit(rows)

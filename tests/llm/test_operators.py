@@ -28,7 +28,7 @@ from requestlens.llm import (
     toxicity,
     vector_dedup,
 )
-from requestlens.llm.tables import local_groups
+from requestlens.llm.tables import labelled_sample, local_groups
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
 ODD = [None, "", " ", "\n\t", "a", "x" * 30_000, "naïve Ünï ǰ J̌", "don't  stop\x85now\x1c!", "<|endoftext|> A b", "日本語のテキスト", "12 34", "!?"]
@@ -192,6 +192,14 @@ def test_quality_and_toxicity_learn_and_take_odd_rows(spark, docs, empty, labels
         assert score(empty, labels).count() == 0
 
 
+def test_labelled_sample_holds_the_lowest_hashes(spark):
+    ids = spark.range(6000).select(F.col("id").alias("doc_id"))
+    documents = ids.withColumn("text", F.col("doc_id").cast("string"))
+    found = labelled_sample(documents, ids.withColumn("quality", F.lit(1)), "quality", 300).collect()
+    lowest = ids.orderBy(F.xxhash64("doc_id")).limit(300).collect()
+    assert {r.text for r in found} == {str(r.doc_id) for r in lowest} and len(found) == 300
+
+
 def test_toxicity_keeps_the_share_of_toxic_labels(spark):
     rows = spark.range(600).select(F.col("id").alias("doc_id"), F.lit("nothing tells these apart").alias("text"))
     labels = rows.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
