@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from requestlens.operators import addresses, bursts, forecast, hotspots, regression, summaries, survival
 from requestlens.operators.components import connected_components
-from requestlens.plans import patterns
+from requestlens.plans import models, patterns
 from requestlens.sources.lookups import Taxonomy, ZipRanges
 from tests.conftest import raw_frame
 
@@ -191,3 +192,15 @@ def test_late_closure_model_reaches_the_least_loss(spark):
     error = 1 / (1 + np.exp(-(x @ w + b))) - y
     slope = x.T @ error / len(y) + 0.01 * x.var(axis=0) * w
     assert w[2] == 0 and abs(error.mean()) < 1e-6 and np.abs(slope[:2]).max() < 1e-5
+
+
+def test_late_closure_risk_in_a_session_that_observed_a_write(spark, scratch):
+    days = [{"created_date": f"03/{d:02d}/2019 09:00:00 AM", "closed_date": None if d % 3 else f"03/{d:02d}/2019 11:00:00 AM"} for d in range(1, 29)]
+    raw_frame(spark, days * 2).write.parquet(f"{scratch}/service_requests.parquet")
+    spark.createDataFrame([("Noise", "NOISE_ISSUES")], "complaint_type string, issue_category string").write.parquet(f"{scratch}/complaint_types.parquet")
+    spark.createDataFrame([("BROOKLYN", 11200, 11240)], "borough string, zip_low int, zip_high int").write.parquet(f"{scratch}/zip_ranges.parquet")
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    found = models.late_closure_risk(spark, scratch).collect()
+    assert found and all(0 < r.risk < 1 for r in found) and {r.late for r in found} == {True, False}
