@@ -62,6 +62,21 @@ def test_main_text_keeps_articles_and_own_runs(spark):
     assert page_text.extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_runs_shared_by_pages_in_different_tasks_go(spark):
+    notice = "this site keeps small files on your machine to work"
+    rows = [(i, f"https://a.example/{i}", f"<div>{notice}<p>{i} is a text of its own</div>", None) for i in range(5)]
+    rows += [(i, f"https://b.example/{i}", f"<div>{notice}<p>{i % 2}</div>", None) for i in range(5, 11)]  # two pages, each three times
+    expected = [f"{i} is a text of its own" for i in range(5)] + [f"{notice}\n{i % 2}" for i in range(5, 11)]
+    pages = spark.createDataFrame(rows, PAGES)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for parts in (1, 3, 11):  # of a host, some or no pages lie together
+            found = page_text.extract_main_text(pages.repartitionByRange(parts, "page_id")).collect()
+            assert [r.text for r in sorted(found)] == expected and all(r.n_chars == len(r.text) for r in found)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.mark.parametrize("spectrum", [[5.0] * 10 + [3.0] * 30 + [1.0] * 10, 10.0 ** -np.arange(20), np.linspace(1, 2, 64), [7.0], [2.0, 0.0, 0.0], [0.0] * 3])
 def test_eigenpairs_of_known_spectra(spectrum):
     size = len(spectrum)
