@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from requestlens.operators import features, regression
@@ -263,3 +264,16 @@ def test_more_rows_are_dealt_into_more_partitions(spark):
     keys = spark.range(1000).select(F.col("id").cast("string").alias("unique_key"))
     sizes = [regression.spread(keys.limit(n), rows_per_partition=50).rdd.getNumPartitions() for n in (100, 500, 1000)]
     assert sizes == [8, 10, 20]
+
+
+def test_boosted_trees_from_merged_rows_equal_those_from_single_rows(spark):
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 4, (900, 2)).astype(float)
+    y = 3 * x[:, 0] + x[:, 1] ** 2 + rng.random(900)
+    rows = spark.createDataFrame([(str(i), Vectors.dense(v), float(t), i % 3) for i, (v, t) in enumerate(zip(x, y))], ["unique_key", "features", "label", "fold"])
+    assert regression.merge_alike(rows).count() == 4 * 4 * 3
+    tuned = regression.tune_model(rows, "boosted_trees")
+    plain = regression.boosted_estimator(max_iter=int(tuned.chosen["maxIter"])).fit(rows)
+    assert np.allclose(tuned.best_model.featureImportances.toArray(), plain.featureImportances.toArray())
+    errors = [regression.boosted_estimator(max_iter=10).fit(rows.where(f"fold <> {f}")).evaluateEachIteration(rows.where(f"fold = {f}"), "squared")[9] for f in range(3)]
+    assert np.isclose(tuned.mean_rmse[0], np.mean(np.sqrt(errors)))
