@@ -277,3 +277,20 @@ def test_boosted_trees_from_merged_rows_equal_those_from_single_rows(spark):
     assert np.allclose(tuned.best_model.featureImportances.toArray(), plain.featureImportances.toArray())
     errors = [regression.boosted_estimator(max_iter=10).fit(rows.where(f"fold <> {f}")).evaluateEachIteration(rows.where(f"fold = {f}"), "squared")[9] for f in range(3)]
     assert np.isclose(tuned.mean_rmse[0], np.mean(np.sqrt(errors)))
+
+
+def test_forests_of_large_training_sets_grow_on_merged_rows(spark):
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 4, (900, 2)).astype(float)
+    y = 3 * x[:, 0] + x[:, 1] ** 2 + rng.random(900)
+    rows = spark.createDataFrame([(str(i), Vectors.dense(v), float(t), i % 3) for i, (v, t) in enumerate(zip(x, y))], ["unique_key", "features", "label", "fold"])
+    assert regression.fitting_rows(regression.forest_rows(rows)).count() == 900
+    merged = regression.forest_rows(rows, enough=100)
+    fit_rows = regression.fitting_rows(merged)
+    total = fit_rows.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
+    assert 80 <= fit_rows.count() <= 130 and total[0] == 900 and np.isclose(total[1], y.sum())
+    model = regression.forest_estimator(num_trees=40, weight="weight").fit(fit_rows)
+    plain = regression.forest_estimator(num_trees=40).fit(rows)
+    error = regression.regression_metrics(model.transform(rows), "forest").first().rmse
+    assert np.isclose(regression._weighted_rmse(model, merged), error)
+    assert np.isclose(error, regression.regression_metrics(plain.transform(rows), "forest").first().rmse, rtol=0.1)
