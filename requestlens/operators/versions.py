@@ -41,8 +41,8 @@ def latest_request_versions(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
     return best.select(*["unique_key"] + [F.col("__v")[c].alias(c) for c in VERSION_COLUMNS[1:]], "versions")
 
 
-def newest_snapshots(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
-    """``unique_key`` and its newest row as ``snapshot``, a struct that compares by age.
+def comparable_snapshots(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
+    """``unique_key`` and the row as ``snapshot``, a struct that compares by age.
 
     The order is that of latest_request_versions; the remaining columns, in
     table order, decide between rows that it leaves equal.
@@ -53,7 +53,12 @@ def newest_snapshots(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
         _non_empty("closed_date").alias("__has_closed"),
         *first, *[c for c in raw.columns if c not in (*first, "unique_key")],
     )
-    return raw.groupBy("unique_key").agg(F.max(snapshot).alias("snapshot"))
+    return raw.select("unique_key", snapshot.alias("snapshot"))
+
+
+def newest_snapshots(raw: DataFrame, formats=DATE_FORMATS) -> DataFrame:
+    """``unique_key`` and its newest row as ``snapshot``, by the order of comparable_snapshots."""
+    return comparable_snapshots(raw, formats).groupBy("unique_key").agg(F.max("snapshot").alias("snapshot"))
 
 
 def newest_values(raw: DataFrame, columns: Sequence[str], formats=DATE_FORMATS) -> DataFrame:

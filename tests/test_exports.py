@@ -136,3 +136,12 @@ def test_one_large_file_is_cleaned_in_several_tasks(spark, scratch, name):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert len(found) == 400 and len({r.task for r in found}) > 1
+
+
+def test_merging_a_delivery_shuffles_its_rows_once(spark, monkeypatch):
+    plans, write = [], exports.tables.write_table
+    monkeypatch.setattr(exports.tables, "write_table", lambda df, path: plans.append(df._jdf.queryExecution().toString()) or write(df, path))
+    delivery = raw_rows(spark, {"unique_key": "1"}, {"unique_key": "2", "city": ""})
+    stored = exports.merge_delivery(spark, delivery, Taxonomy.default(), ZipRanges.default())
+    exports.merge_delivery(spark, delivery, Taxonomy.default(), ZipRanges.default(), stored)
+    assert [plan.split("== Physical Plan ==")[1].count("Exchange hashpartitioning") for plan in plans] == [1, 1]
