@@ -24,31 +24,46 @@ def normalize_address(text: Column | str) -> Column:
     return F.when(full.isNotNull(), F.concat(F.substring(plain, F.lit(1), F.length(plain) - F.length(last)), full)).otherwise(plain)
 
 
-def _similar_addresses(addresses: DataFrame, edits: int) -> DataFrame:
-    """Links between the ``node`` structs of two addresses of one ZIP code with equal numbers, at most ``edits`` apart.
+def _numbers(address: Column) -> Column:
+    return F.filter(F.split(address, " "), lambda word: word.rlike("[0-9]"))
+
 
-    If an address is cut into one part more than there may be edits, one part
-    survives in the other address, shifted by no more than the edits. So each
-    address lists its own parts, and where parts of another may lie in it; only
-    addresses that share a part are compared.
+def _address_parts(addresses: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
+    """Keys of the parts of each address, and of the places in each where parts of another may lie.
+
+    An address is cut into one part more than there may be edits. Of two addresses
+    that few edits apart, one part survives with at most as many edits before it as
+    parts, and likewise after it. That limits its place from both ends.
     """
     parts, text = edits + 1, F.col("address")
-    base = addresses.select("zip", "numbers", "address", F.length("address").alias("size")).withColumn(
+    base = addresses.select("zip", "address", _numbers(text).alias("numbers"), F.length("address").alias("size")).withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.lit(edits)))
     )
     start = F.floor(F.col("part") * F.col("size") / parts).cast("int")
     length = F.floor((F.col("part") + 1) * F.col("size") / parts).cast("int") - start
 
     def key(piece):
-        return F.xxhash64("numbers", "part", "size", piece).alias("key")  # equal hashes are compared below
+        return F.xxhash64("zip", "numbers", "part", "size", piece).alias("key")  # equal hashes are compared below
+
+    listed = base.select(key(F.substring(text, start + 1, length)), "zip", "address")
+    search = base.withColumn("longer", F.explode(F.sequence(F.lit(0), F.least(F.lit(edits), F.col("size")))))
+    search = search.withColumn("size", F.col("size") - F.col("longer"))
+    last, shift = F.lit(edits) - F.col("part"), F.col("longer")
+    first = F.greatest(start - F.least(F.col("part"), last - shift), F.lit(0))
+    search = search.withColumn("from", F.explode(F.sequence(first, start + F.least(F.col("part"), last + shift))))
+    return listed, search.select(key(F.substring(text, F.col("from") + 1, length)), F.col("zip").alias("own"), text.alias("other"))
 
-    listed = base.select("zip", key(F.substring(text, start + 1, length)), "numbers", "address")
-    search = base.withColumn("size", F.explode(F.sequence(F.greatest(F.col("size") - edits, F.lit(0)), F.col("size"))))
-    search = search.withColumn("from", F.explode(F.sequence(F.greatest(start - edits, F.lit(0)), start + edits)))
-    pieces = search.select("zip", key(F.substring(text, F.col("from") + 1, length)), F.col("numbers").alias("own"), F.col("address").alias("other"))
-    near = (F.col("numbers") == F.col("own")) & (F.col("address") != F.col("other")) & (F.levenshtein("address", "other", edits) >= 0)
-    found = listed.join(pieces.hint("merge"), ["zip", "key"]).where(near)
-    return found.select(F.struct("zip", "address").alias("a"), F.struct("zip", F.col("other").alias("address")).alias("b")).distinct()
+
+def _similar_addresses(addresses: DataFrame, edits: int) -> DataFrame:
+    """Links between the ``node`` structs of two addresses of one ZIP code with equal numbers, at most ``edits`` apart.
+
+    Only addresses that share a part are compared.
+    """
+    listed, pieces = _address_parts(addresses, edits)
+    address, other = F.col("address"), F.col("other")
+    near = (F.col("zip") == F.col("own")) & (address != other) & (F.levenshtein("address", "other", edits) >= 0) & (_numbers(address) == _numbers(other))
+    found = listed.join(pieces.hint("merge"), "key").where(near)
+    return found.select(F.struct("zip", "address").alias("a"), F.struct("zip", other.alias("address")).alias("b")).distinct()
 
 
 def address_matches(raw: DataFrame, edits: int = 2) -> DataFrame:
@@ -65,8 +80,7 @@ def address_matches(raw: DataFrame, edits: int = 2) -> DataFrame:
     node = F.struct("zip", normalize_address("incident_address").alias("address")).alias("node")
     requests = located.select("unique_key", "incident_address", node).distinct().checkpoint()
     addresses = requests.groupBy("node").agg(F.count_distinct("unique_key").alias("known")).select(
-        "node", "node.*", "known",
-        F.filter(F.split("node.address", " "), lambda word: word.rlike("[0-9]")).alias("numbers"),
+        "node", "node.*", "known"
     ).checkpoint()
     groups = connected_components(_similar_addresses(addresses, edits))
     members = addresses.join(groups.hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node"))

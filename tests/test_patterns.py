@@ -204,3 +204,9 @@ def test_late_closure_risk_in_a_session_that_observed_a_write(spark, scratch):
     assert seen.get == {"n": 3}
     found = models.late_closure_risk(spark, scratch).collect()
     assert found and all(0 < r.risk < 1 for r in found) and {r.late for r in found} == {True, False}
+
+
+def test_an_address_is_searched_in_few_places(spark):
+    rows = spark.createDataFrame([("11201", "120 MADE UP STREET")], "zip string, address string")
+    listed, pieces = addresses._address_parts(rows, 2)
+    assert listed.count() == 3 and pieces.count() <= 12
