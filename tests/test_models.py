@@ -294,3 +294,31 @@ def test_forests_of_large_training_sets_grow_on_merged_rows(spark):
     error = regression.regression_metrics(model.transform(rows), "forest").first().rmse
     assert np.isclose(regression._weighted_rmse(model, merged), error)
     assert np.isclose(error, regression.regression_metrics(plain.transform(rows), "forest").first().rmse, rtol=0.1)
+
+
+def test_linear_models_and_metrics_from_merged_rows_equal_those_from_single_rows(spark):
+    rng = np.random.default_rng(7)
+    x = rng.integers(0, 3, (900, 2)).astype(float)
+    y = 3 * x[:, 0] + x[:, 1] ** 2 + rng.random(900)
+    rows = spark.createDataFrame([(str(i), Vectors.dense(v), float(t), i % 3) for i, (v, t) in enumerate(zip(x, y))], ["unique_key", "features", "label", "fold"])
+    merged = regression.merge_alike(rows).cache()
+    assert merged.count() == 3 * 3 * 3
+    plain, tuned = regression.tune_model(rows, "linear"), regression.tune_model(merged, "linear")
+    assert np.allclose(tuned.best_model.coefficients.toArray(), plain.best_model.coefficients.toArray())
+    assert np.isclose(tuned.best_model.intercept, plain.best_model.intercept)
+    assert np.allclose(tuned.mean_rmse, plain.mean_rmse)
+    expected, found = (regression.regression_metrics(plain.best_model.transform(r), "linear").first() for r in (rows, merged))
+    assert np.isclose(found.rmse, expected.rmse) and np.isclose(found.r2, expected.r2) and found.rows == expected.rows == 900
+
+
+def test_large_splits_are_merged_before_they_are_encoded(spark, small, scratch):
+    cleaned = inputs.cleaned_requests(spark, small)
+    # The same requests a second time, under made-up keys.
+    twice = cleaned.unionByName(cleaned.withColumn("unique_key", F.concat(F.lit("9"), "unique_key")))
+    run = models.prepare(spark, twice, scratch, "merged")
+    single, merged = run.learning_rows("train"), run.learning_rows("train", enough=50)
+    assert merged.count() < single.count()
+    model = regression.linear_estimator().fit(single)
+    expected, found = (regression.regression_metrics(model.transform(r), "linear").first() for r in (single, merged))
+    assert np.isclose(found.rmse, expected.rmse) and np.isclose(found.r2, expected.r2) and found.rows == expected.rows
+    assert {kind: len(regression.tune_model(merged, kind).points) for kind in regression.MODEL_NAMES} == {"linear": 6, "boosted_trees": 2, "random_forest": 2}
