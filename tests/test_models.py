@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from requestlens.config import ModelParams
 from requestlens.operators import features, regression
 from requestlens.plans import inputs, models
 from requestlens.sources import tables
@@ -296,6 +297,26 @@ def test_forests_of_large_training_sets_grow_on_merged_rows(spark):
     assert np.isclose(error, regression.regression_metrics(plain.transform(rows), "forest").first().rmse, rtol=0.1)
 
 
+def test_larger_forests_take_over_the_trees_of_smaller_ones(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 4, (900, 2)).astype(float)
+    y = 3 * x[:, 0] + x[:, 1] ** 2 + rng.random(900)
+    rows = spark.createDataFrame([(str(i), Vectors.dense(v), float(t), i % 3) for i, (v, t) in enumerate(zip(x, y))], ["unique_key", "features", "label", "fold"])
+    merged = regression.merge_alike(rows, groups=10).cache()
+    params = ModelParams(forest_num_trees=(30, 50))
+    held_out, fit_rows = merged.where("fold = 0"), regression.fitting_rows(merged.where("fold <> 0"))
+    first, more = (regression.forest_estimator(params, n, "weight").setSeed(seed).fit(fit_rows)
+                   for n, seed in ((30, params.tree_seed), (20, params.tree_seed + 30_000_000)))
+    held = held_out.toPandas()
+    votes = np.array([[first.predict(v), more.predict(v)] for v in held.features])
+    errors = [(held.label - p) ** 2 + held.scatter for p in (votes[:, 0], votes @ [0.6, 0.4])]
+    grown, estimator = [], regression.forest_estimator
+    monkeypatch.setattr(regression, "forest_estimator", lambda p, n, weight: grown.append(n) or estimator(p, n, weight))
+    scores = regression._fold_scores("random_forest", fit_rows, held_out, regression.grid_points("random_forest", params), params)
+    assert grown == [30, 20]
+    assert np.allclose(scores, [np.sqrt(np.average(e, weights=held.weight)) for e in errors])
+
+
 def test_linear_models_and_metrics_from_merged_rows_equal_those_from_single_rows(spark):
     rng = np.random.default_rng(7)
     x = rng.integers(0, 3, (900, 2)).astype(float)
